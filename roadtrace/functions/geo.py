@@ -101,3 +101,47 @@ def parse_pair(text) -> Column:
     first = F.when(ok, text_to_long(F.regexp_extract(t, pattern, 1)))
     second = F.when(ok, text_to_long(F.regexp_extract(t, pattern, 2)))
     return F.struct(first.alias("first"), second.alias("second"))
+
+
+# WGS84 ellipsoid: semi-major axis (m) and flattening.
+WGS84_A = 6378137.0
+WGS84_F = 1 / 298.257223563
+# UTM: scale on the central meridian, false easting, false northing south of the equator (m).
+UTM_K0 = 0.9996
+UTM_FALSE_EASTING = 500000.0
+UTM_FALSE_NORTHING_SOUTH = 10000000.0
+
+
+def utm_zone(mean_lon: float) -> int:
+    """UTM zone number of a longitude: ``floor((lon + 180) / 6) + 1``."""
+    import math
+    return int(math.floor((mean_lon + 180.0) / 6.0)) + 1
+
+
+def utm_xy(lat, lon, zone: int, south: bool) -> tuple[Column, Column]:
+    """Easting and northing (m) of WGS84 degrees in a UTM zone, by the Krueger series.
+
+    Third-order series in the third flattening; within a zone it is accurate
+    to well under a millimetre.
+    """
+    import math
+    n = WGS84_F / (2 - WGS84_F)
+    big_a = WGS84_A / (1 + n) * (1 + n ** 2 / 4 + n ** 4 / 64)
+    alpha = (n / 2 - 2 * n ** 2 / 3 + 5 * n ** 3 / 16,
+             13 * n ** 2 / 48 - 3 * n ** 3 / 5,
+             61 * n ** 3 / 240)
+    c = 2 * math.sqrt(n) / (1 + n)
+    lon0 = math.radians((zone - 1) * 6 - 180 + 3)
+    phi = F.radians(_c(lat))
+    dl = F.radians(_c(lon)) - F.lit(lon0)
+    sphi = F.sin(phi)
+    t = F.sinh(F.atanh(sphi) - F.lit(c) * F.atanh(F.lit(c) * sphi))
+    xi = F.atan2(t, F.cos(dl))
+    eta = F.atanh(F.sin(dl) / F.sqrt(F.lit(1.0) + t * t))
+    e_sum, n_sum = eta, xi
+    for j, a_j in enumerate(alpha, start=1):
+        e_sum = e_sum + F.lit(a_j) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+        n_sum = n_sum + F.lit(a_j) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+    x = F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * big_a) * e_sum
+    y = F.lit(UTM_FALSE_NORTHING_SOUTH if south else 0.0) + F.lit(UTM_K0 * big_a) * n_sum
+    return x, y

@@ -224,8 +224,17 @@ def match_points(points_with_speed: DataFrame, edges: DataFrame, metric: str = "
     """
     keep = tuple(c for c in ("speed", "upload_id") if c in points_with_speed.columns)
     m = nearest_edge(points_with_speed, edges, keep=keep, **match_kw)
+    return matched_record(m, edges, metric)
+
+
+def matched_record(nearest: DataFrame, edges: DataFrame, metric: str = "km") -> DataFrame:
+    """Attach edge attributes and end-node distances to nearest-edge rows.
+
+    ``nearest`` has ``traj_id, timestamp, latitude, longitude, u, v, k,
+    dist_km`` and optionally ``speed``, ``upload_id`` and ``region``.
+    """
     e = broadcast_if_small(edges, MAX_BROADCAST_CELL_ROWS)
-    j = m.join(e, ["u", "v", "k"])
+    j = nearest.join(e, ["u", "v", "k"])
     if metric == "degrees":
         swap = F.col("u") > F.col("v")
         dist = segment_distance_degrees(
@@ -238,8 +247,8 @@ def match_points(points_with_speed: DataFrame, edges: DataFrame, metric: str = "
         dist = F.col("dist_km")
     else:
         raise ValueError("metric must be 'km' or 'degrees'")
-    extra = [c for c in ("upload_id",) if c in keep]
-    speed = F.col("speed") if "speed" in keep else F.lit(None).cast("double")
+    extra = [c for c in ("upload_id", "region") if c in nearest.columns]
+    speed = F.col("speed") if "speed" in nearest.columns else F.lit(None).cast("double")
     return j.select(
         "traj_id", "timestamp", speed.alias("speed"), "osmid", "highway", "maxspeed", "oneway",
         "lanes", "u", "v", "k",

@@ -39,7 +39,7 @@ def latest_nodes(nodes: DataFrame) -> DataFrame:
         F.col("b.tags").alias("tags"), F.col("b.version").alias("version"))
 
 
-def _drivable_filter(tags: str = "tags") -> Column:
+def drivable_filter(tags: str = "tags") -> Column:
     hw = tag(tags, "highway")
     access = tag(tags, "access")
     return (hw.isNotNull() & ~hw.isin(*NON_DRIVABLE_HIGHWAYS)
@@ -48,14 +48,14 @@ def _drivable_filter(tags: str = "tags") -> Column:
 
 def drivable_ways(ways: DataFrame) -> DataFrame:
     """Ways that are public roads open to cars: way_id, highway, number of node refs."""
-    return ways.filter(_drivable_filter()).select(
+    return ways.filter(drivable_filter()).select(
         "way_id", tag("tags", "highway").alias("highway"),
         F.size("node_refs").cast("int").alias("nodes"))
 
 
 def edge_attributes(ways: DataFrame) -> DataFrame:
     """The five OSM attributes of each drivable way, as stored; absent tags NULL."""
-    return ways.filter(_drivable_filter()).select(
+    return ways.filter(drivable_filter()).select(
         F.col("way_id").alias("osmid"),
         *[tag("tags", k).alias(k) for k in ("highway", "maxspeed", "oneway", "lanes")])
 
@@ -73,7 +73,7 @@ def build_road_network(nodes: DataFrame, ways: DataFrame) -> tuple[DataFrame, Da
     ow = tag("tags", "oneway")
     reverse = ow.isin(*ONEWAY_REVERSE)
     forward = ~reverse & (ow.isin(*ONEWAY_FORWARD) | (tag("tags", "junction") == "roundabout"))
-    w = ways.filter(_drivable_filter()).select(
+    w = ways.filter(drivable_filter()).select(
         F.col("way_id").alias("osmid"), "node_refs",
         tag("tags", "highway").alias("highway"), tag("tags", "maxspeed").alias("maxspeed"),
         tag("tags", "lanes").alias("lanes"),

@@ -120,14 +120,16 @@ def dataset_box(points: DataFrame) -> DataFrame:
 
 
 def time_groups(points: DataFrame, span_seconds: int = TIME_GROUP_SECONDS,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Split trajectories into runs lasting at most ``span_seconds`` from the run's first point.
 
     A gap longer than the span always starts a run, so trajectories are first
     cut at such gaps into segments. Within a segment each cut depends on the
     previous one; the starts are found by folding the segment's sorted distinct
     timestamps (a built-in ``aggregate``), and each point's group is the count
-    of starts at or before it plus the groups of earlier segments.
+    of starts at or before it plus the groups of earlier segments. Columns
+    named in ``carry`` are kept beside the point columns.
     """
     span_us = span_seconds * 1_000_000
     s = with_neighbours(points, ["traj_id"], POINT_ORDER, POINT_ORDER, next=False,
@@ -152,4 +154,5 @@ def time_groups(points: DataFrame, span_seconds: int = TIME_GROUP_SECONDS,
                      (F.col("groups_through") - F.col("n_groups")).alias("groups_before"))
     out = s.join(seg, ["traj_id", "segment"], "inner")
     idx = F.size(F.filter("starts", lambda x: x <= F.unix_micros(F.col("timestamp")))) - 1
-    return out.select(*POINT_COLUMNS, (F.col("groups_before") + idx).cast("int").alias("time_group"))
+    return out.select(*POINT_COLUMNS, *carry,
+                      (F.col("groups_before") + idx).cast("int").alias("time_group"))
