@@ -11,3 +11,19 @@ Every operator is a plain function from DataFrames to DataFrames; the
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Executor-side helpers (``mapInPandas``, ``mapInArrow``, stateful stream
+    functions) then run on workers where the package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
