@@ -53,16 +53,18 @@ def _key(prefix: str = "") -> list[Column]:
 # ---------------------------------------------------------------------------
 
 def direction_votes(matched: DataFrame, gap_seconds: int = VOTE_GAP_SECONDS,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                    keys: tuple[str, ...] = ("traj_id",)) -> DataFrame:
     """Add ``vote``: 'uv' or 'vu' from the previous point of the same trajectory on the same edge.
 
     Points of one ``(u, v, k, traj_id)`` are ordered by timestamp, latitude,
     longitude. A point whose previous point is strictly less than
     ``gap_seconds`` earlier votes 'vu' when its distance to v grew and 'uv'
     otherwise (an unchanged distance votes 'uv'). Other points vote NULL.
+    ``keys`` identify a trajectory.
     """
     order = ["timestamp", "latitude", "longitude"]
-    s = with_neighbours(matched, ["u", "v", "k", "traj_id"], order, [*order, "v_d"],
+    s = with_neighbours(matched, ["u", "v", "k", *keys], order, [*order, "v_d"],
                         next=False, bucket_seconds=bucket_seconds)
     gap = F.unix_micros("timestamp") - F.unix_micros(F.col("_prev.timestamp"))
     vote = F.when(F.col("_prev").isNotNull() & (gap < F.lit(gap_seconds * 1_000_000)),

@@ -71,8 +71,9 @@ def build_road_network(nodes: DataFrame, ways: DataFrame) -> tuple[DataFrame, Da
     """
     nodes = latest_nodes(nodes)
     ow = tag("tags", "oneway")
-    reverse = ow.isin(*ONEWAY_REVERSE)
-    forward = ~reverse & (ow.isin(*ONEWAY_FORWARD) | (tag("tags", "junction") == "roundabout"))
+    reverse = F.coalesce(ow.isin(*ONEWAY_REVERSE), F.lit(False))
+    roundabout = F.coalesce(tag("tags", "junction") == "roundabout", F.lit(False))
+    forward = ~reverse & (F.coalesce(ow.isin(*ONEWAY_FORWARD), F.lit(False)) | roundabout)
     w = ways.filter(drivable_filter()).select(
         F.col("way_id").alias("osmid"), "node_refs",
         tag("tags", "highway").alias("highway"), tag("tags", "maxspeed").alias("maxspeed"),

@@ -24,10 +24,14 @@ MAX_POINT_SPEED_KMH = 180.0
 TIME_GROUP_SECONDS = 120
 
 
-def with_steps(points: DataFrame, key: str = "traj_id",
+def with_steps(points: DataFrame, keys: tuple[str, ...] = ("traj_id",),
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``_prev`` and ``_next`` point structs (timestamp, latitude, longitude)."""
-    return with_neighbours(points, [key], POINT_ORDER, POINT_ORDER,
+    """Add ``_prev`` and ``_next`` point structs (timestamp, latitude, longitude).
+
+    ``keys`` identify a trajectory (``traj_id``, or for example ``upload_id,
+    traj_id`` when each upload's fragment of a trip is its own trajectory).
+    """
+    return with_neighbours(points, list(keys), POINT_ORDER, POINT_ORDER,
                            bucket_seconds=bucket_seconds)
 
 
@@ -58,7 +62,8 @@ def _speed(dt, dist, cap: float):
 
 def with_point_speed(points: DataFrame, radius_km: float = EARTH_RADIUS_KM,
                      cap_kmh: float = MAX_POINT_SPEED_KMH,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     keys: tuple[str, ...] = ("traj_id",)) -> DataFrame:
     """Add ``speed`` (km/h) toward the next point, keeping all input columns.
 
     Speed is rounded km over rounded seconds times 3600. Zero seconds give the
@@ -66,7 +71,7 @@ def with_point_speed(points: DataFrame, radius_km: float = EARTH_RADIUS_KM,
     The last point of a trajectory repeats the previous point's speed (the
     step from its predecessor); a lone point has NULL speed.
     """
-    s = with_steps(points, bucket_seconds=bucket_seconds).withColumn(
+    s = with_steps(points, keys, bucket_seconds=bucket_seconds).withColumn(
         "_cur", F.struct(*[F.col(c) for c in POINT_ORDER]))
     dt_n, dist_n = _step("_cur", "_next", radius_km)
     dt_p, dist_p = _step("_prev", "_cur", radius_km)

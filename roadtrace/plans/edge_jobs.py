@@ -16,6 +16,8 @@ from ..operators import edges as E
 from ..operators import matching
 from ..session import broadcast_if_small, run_dir, write_table
 from .context import Context
+from .ingest_jobs import SPEEDS_SQL, haversine_km_sql
+from .network_jobs import ROAD_EDGES_SQL
 
 KEY = list(E.EDGE_KEY)
 
@@ -210,3 +212,159 @@ def lookup_edges(spark: SparkSession, tables_dir: str,
     md = _metadata(Context(spark, tables_dir))
     out = E.lookup_edges(md, key)
     return out if key is not None else out.select(*KEY)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to test the jobs above.
+# Nearest edges are found by brute force over every (point, edge) pair.
+# ---------------------------------------------------------------------------
+
+def _segment_m_sql() -> str:
+    """Metres from (latitude, longitude) to segment a-b in the local plane at the point."""
+    kx = "(111195.08 * cos(latitude * 0.017453292519943295))"
+    ax, ay = f"((a_lon - longitude) * {kx})", "((a_lat - latitude) * 111195.08)"
+    bx, by = f"((b_lon - longitude) * {kx})", "((b_lat - latitude) * 111195.08)"
+    dx, dy = f"({bx} - {ax})", f"({by} - {ay})"
+    len2 = f"({dx} * {dx} + {dy} * {dy})"
+    t0 = f"(CASE WHEN {len2} > 0 THEN -({ax} * {dx} + {ay} * {dy}) / {len2} ELSE 0.0 END)"
+    t = f"(CASE WHEN {t0} < 0 THEN 0.0 WHEN {t0} > 1 THEN 1.0 ELSE {t0} END)"
+    cx, cy = f"({ax} + {t} * {dx})", f"({ay} + {t} * {dy})"
+    return f"sqrt({cx} * {cx} + {cy} * {cy})"
+
+
+# Every point with speed, its nearest edge and the matched-point record; CTE ``matched``.
+MATCHED_SQL = SPEEDS_SQL + "," + ROAD_EDGES_SQL + f""",
+coords AS (SELECT DISTINCT latitude, longitude FROM speeds),
+eseg AS (
+  SELECT u, v, k,
+         CASE WHEN u > v THEN v_lat ELSE u_lat END AS a_lat, CASE WHEN u > v THEN v_lon ELSE u_lon END AS a_lon,
+         CASE WHEN u > v THEN u_lat ELSE v_lat END AS b_lat, CASE WHEN u > v THEN u_lon ELSE v_lon END AS b_lon
+  FROM edges
+),
+cand AS (
+  SELECT latitude, longitude, u, v, k, {_segment_m_sql()} AS dist_m FROM coords, eseg
+),
+best AS (
+  SELECT latitude, longitude,
+         min(struct_pack(mm := CAST(round_even(dist_m * 1000, 0) AS BIGINT), u := u, v := v, k := k,
+                         d := dist_m)) AS b
+  FROM cand GROUP BY latitude, longitude
+),
+matched AS (
+  SELECT s.traj_id, s."timestamp", s.latitude, s.longitude, s.speed, s.upload_id,
+         e.osmid, e.highway, e.maxspeed, e.oneway, e.lanes, e.u, e.v, e.k,
+         round_even({haversine_km_sql('s.latitude', 's.longitude', 'e.u_lat', 'e.u_lon')} * 1e6, 0) / 1e6 AS u_d,
+         round_even({haversine_km_sql('s.latitude', 's.longitude', 'e.v_lat', 'e.v_lon')} * 1e6, 0) / 1e6 AS v_d,
+         b.b.d / 1000 AS dist
+  FROM speeds s JOIN best b ON b.latitude = s.latitude AND b.longitude = s.longitude
+  JOIN edges e ON e.u = b.b.u AND e.v = b.b.v AND e.k = b.b.k
+)"""
+
+NEAREST_EDGE_SQL = f"""WITH {MATCHED_SQL}
+SELECT traj_id, "timestamp", latitude, longitude, u, v, k, dist AS dist_km FROM matched"""
+
+NEAREST_EDGE_WITHIN_SQL = f"""WITH {MATCHED_SQL}
+SELECT traj_id, "timestamp", latitude, longitude,
+       CASE WHEN dist <= 0.05 THEN u END AS u, CASE WHEN dist <= 0.05 THEN v END AS v,
+       CASE WHEN dist <= 0.05 THEN k END AS k, CASE WHEN dist <= 0.05 THEN dist END AS dist_km
+FROM matched"""
+
+ENDPOINT_DISTANCES_SQL = f"""WITH {MATCHED_SQL}
+SELECT traj_id, "timestamp", u, v, k, u_d, v_d FROM matched"""
+
+SAVE_MATCHED_POINTS_SQL = f"""WITH {MATCHED_SQL}
+SELECT traj_id, "timestamp", speed, osmid, highway, maxspeed, oneway, lanes, u, v, k, u_d, v_d, dist
+FROM matched"""
+
+# Matched points with their direction vote; CTE ``voted``.
+VOTED_SQL = MATCHED_SQL + """,
+prev AS (
+  SELECT *, lag("timestamp") OVER w AS p_ts, lag(v_d) OVER w AS p_vd
+  FROM matched WINDOW w AS (PARTITION BY u, v, k, traj_id ORDER BY "timestamp", latitude, longitude)
+),
+voted AS (
+  SELECT *, CASE WHEN p_ts IS NOT NULL AND epoch_us("timestamp") - epoch_us(p_ts) < 120000000
+                 THEN CASE WHEN v_d > p_vd THEN 'vu' ELSE 'uv' END END AS vote
+  FROM prev
+)"""
+
+DIRECTION_VOTES_SQL = f"""WITH {VOTED_SQL}
+SELECT traj_id, "timestamp", u, v, k, vote FROM voted"""
+
+
+def _r2(x: str) -> str:
+    return f"round_even(({x}) * 100, 0) / 100"
+
+
+# One row per edge with points: every statistic and inferred attribute; CTE ``md``.
+EDGE_METADATA_CTE_SQL = VOTED_SQL + f""",
+agg AS (
+  SELECT u, v, k, count(*) AS "count", min(speed) AS lo, max(speed) AS hi, max(dist) AS max_dist,
+         CAST(NULLIF(count(*) FILTER (WHERE vote = 'uv'), 0) AS BIGINT) AS uv,
+         CAST(NULLIF(count(*) FILTER (WHERE vote = 'vu'), 0) AS BIGINT) AS vu,
+         quantile_cont(speed, 0.25) AS eq1, quantile_cont(speed, 0.5) AS eq2,
+         quantile_cont(speed, 0.75) AS eq3
+  FROM voted GROUP BY u, v, k
+),
+md AS (
+  SELECT a.u, a.v, a.k, e.osmid,
+         CASE WHEN a.uv IS NOT NULL AND a.vu IS NOT NULL
+              THEN least(a.uv, a.vu) / greatest(a.uv, a.vu) < 0.55 END AS inf_oneway,
+         e.oneway AS osm_oneway, {_r2('a.eq2')} AS inf_exp_speed,
+         CAST(floor((CASE WHEN {_r2('a.eq3')} IS NOT NULL AND {_r2('a.eq3')} <> 0
+                           AND {_r2("CASE WHEN a.hi > 120 THEN 120.0 ELSE a.hi END")} - {_r2('a.eq3')} >= 40
+                          THEN {_r2('a.eq3')}
+                          ELSE {_r2("CASE WHEN a.hi > 120 THEN 120.0 ELSE a.hi END")} END) / 10) * 10 + 10
+              AS INTEGER) AS inf_speed_limit,
+         e.maxspeed AS osm_maxspeed,
+         CAST(greatest(ceil(ceil(a.max_dist * 1000.0) * 2.0 / 3.6), 1) AS INTEGER) AS inf_lanes,
+         e.lanes AS osm_lanes, e.highway AS osm_highway, a."count",
+         {_r2('a.lo')} AS min_s, {_r2("CASE WHEN a.hi > 120 THEN 120.0 ELSE a.hi END")} AS max_s,
+         {_r2('a.eq1')} AS q1, {_r2('a.eq2')} AS q2, {_r2('a.eq3')} AS q3, a.uv, a.vu,
+         a.eq1, a.eq2, a.eq3, a.max_dist
+  FROM agg a JOIN edges e ON e.u = a.u AND e.v = a.v AND e.k = a.k
+)"""
+
+EDGE_METADATA_SQL = f"""WITH {EDGE_METADATA_CTE_SQL}
+SELECT u, v, k, osmid, inf_oneway, osm_oneway, inf_exp_speed, inf_speed_limit, osm_maxspeed,
+       inf_lanes, osm_lanes, osm_highway, "count", min_s, max_s, q1, q2, q3, uv, vu
+FROM md"""
+
+EDGE_COUNTS_SQL = f'WITH {EDGE_METADATA_CTE_SQL} SELECT u, v, k, "count" FROM md'
+EDGE_SPEED_RANGE_SQL = f"WITH {EDGE_METADATA_CTE_SQL} SELECT u, v, k, min_s, max_s FROM md"
+EDGE_QUARTILES_SQL = f"""WITH {EDGE_METADATA_CTE_SQL}
+SELECT u, v, k, eq1 AS q1, eq2 AS q2, eq3 AS q3 FROM md"""
+EDGE_MAX_OFFSET_SQL = f"WITH {EDGE_METADATA_CTE_SQL} SELECT u, v, k, max_dist AS max_dist_km FROM md"
+EDGE_DIRECTION_COUNTS_SQL = f"WITH {EDGE_METADATA_CTE_SQL} SELECT u, v, k, uv, vu FROM md"
+ONEWAY_RATIO_SQL = f"WITH {EDGE_METADATA_CTE_SQL} SELECT u, v, k, inf_oneway FROM md"
+ONEWAY_GUARDED_SQL = f"""WITH {EDGE_METADATA_CTE_SQL},
+c AS (SELECT u, v, k, coalesce(uv, 0) AS a, coalesce(vu, 0) AS b FROM md)
+SELECT u, v, k,
+       CASE WHEN a + b = 0 THEN NULL WHEN a = 0 OR b = 0 THEN true
+            WHEN least(a, b) / greatest(a, b) < 0.55 AND a + b >= 11 THEN true ELSE false END AS inf_oneway
+FROM c"""
+ONEWAY_STRICT_SQL = f"""WITH {EDGE_METADATA_CTE_SQL}
+SELECT u, v, k, NOT (coalesce(uv, 0) > 0 AND coalesce(vu, 0) > 0) AS oneway FROM md"""
+SPEED_LIMIT_SQL = f"""WITH {EDGE_METADATA_CTE_SQL}
+SELECT u, v, k, inf_exp_speed, inf_speed_limit FROM md"""
+LANE_COUNT_SQL = f"WITH {EDGE_METADATA_CTE_SQL} SELECT u, v, k, inf_lanes FROM md"
+LOOKUP_EDGES_SQL = f"WITH {EDGE_METADATA_CTE_SQL} SELECT u, v, k FROM md"
+
+
+def _consensus_sql(col: str) -> str:
+    return f"""c_{col} AS (
+  SELECT u, v, k, {col} FROM (
+    SELECT u, v, k, {col}, row_number() OVER (PARTITION BY u, v, k ORDER BY count(*) DESC, {col}) AS r
+    FROM matched WHERE {col} IS NOT NULL GROUP BY u, v, k, {col}) WHERE r = 1
+)"""
+
+
+EDGE_OSM_CONSENSUS_SQL = f"""WITH {MATCHED_SQL},
+keys AS (SELECT DISTINCT u, v, k FROM matched),
+{", ".join(_consensus_sql(c) for c in ("osmid", "highway", "maxspeed", "oneway", "lanes"))}
+SELECT keys.u, keys.v, keys.k, c_osmid.osmid, c_highway.highway, c_maxspeed.maxspeed,
+       c_oneway.oneway, c_lanes.lanes
+FROM keys
+LEFT JOIN c_osmid USING (u, v, k) LEFT JOIN c_highway USING (u, v, k)
+LEFT JOIN c_maxspeed USING (u, v, k) LEFT JOIN c_oneway USING (u, v, k)
+LEFT JOIN c_lanes USING (u, v, k)"""

@@ -41,3 +41,60 @@ def project_utm(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.col("lat").alias("latitude"), F.col("lon").alias("longitude")))
     x, y = utm_xy(F.col("latitude"), F.col("longitude"), zone, south)
     return rows.select("kind", "id", "latitude", "longitude", x.alias("x"), y.alias("y"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to test the jobs above.
+# ---------------------------------------------------------------------------
+
+def _tag_sql(key: str) -> str:
+    return f"list_filter(tags, lambda t: t.key = '{key}')[1].value"
+
+
+# Ways that are public roads open to cars; CTE ``dw`` with the way's tags of interest.
+DRIVABLE_SQL = f"""
+dw AS (
+  SELECT way_id, node_refs, {_tag_sql('highway')} AS highway, {_tag_sql('maxspeed')} AS maxspeed,
+         {_tag_sql('oneway')} AS oneway_tag, {_tag_sql('lanes')} AS lanes,
+         {_tag_sql('junction')} AS junction, {_tag_sql('access')} AS access
+  FROM osm_ways
+  WHERE {_tag_sql('highway')} IS NOT NULL
+    AND {_tag_sql('highway')} NOT IN ({", ".join(repr(h) for h in N.NON_DRIVABLE_HIGHWAYS)})
+    AND coalesce({_tag_sql('access')} <> 'private', true)
+)"""
+
+DRIVABLE_WAYS_SQL = f"""WITH {DRIVABLE_SQL}
+SELECT way_id, highway, CAST(len(node_refs) AS INTEGER) AS nodes FROM dw"""
+
+EDGE_ATTRIBUTES_SQL = f"""WITH {DRIVABLE_SQL}
+SELECT way_id AS osmid, highway, maxspeed, oneway_tag AS oneway, lanes FROM dw"""
+
+# Directed drivable edges with attributes and end coordinates; CTE ``edges``.
+ROAD_EDGES_SQL = DRIVABLE_SQL + """,
+nodes AS (
+  SELECT node_id, arg_max(lat, version) AS lat, arg_max(lon, version) AS lon
+  FROM osm_nodes GROUP BY node_id
+),
+seg AS (
+  SELECT way_id AS osmid, highway, maxspeed, lanes, i AS pos, node_refs[i] AS a, node_refs[i + 1] AS b,
+         coalesce(oneway_tag = '-1', false) AS rev,
+         coalesce(oneway_tag <> '-1' AND (oneway_tag IN ('yes', 'true', '1') OR junction = 'roundabout'),
+                  oneway_tag IS NULL AND junction = 'roundabout', false) AS fwd
+  FROM dw, range(1, len(node_refs)) AS r(i)
+),
+directed AS (
+  SELECT a AS u, b AS v, osmid, pos, highway, maxspeed, lanes, rev OR fwd AS oneway FROM seg
+  WHERE a <> b AND NOT rev
+  UNION ALL
+  SELECT b AS u, a AS v, osmid, pos, highway, maxspeed, lanes, rev OR fwd AS oneway FROM seg
+  WHERE a <> b AND NOT fwd
+),
+edges AS (
+  SELECT d.u, d.v,
+         CAST(row_number() OVER (PARTITION BY d.u, d.v ORDER BY d.osmid, d.pos) - 1 AS INTEGER) AS k,
+         d.osmid, d.highway, d.maxspeed, d.oneway, d.lanes,
+         p.lat AS u_lat, p.lon AS u_lon, q.lat AS v_lat, q.lon AS v_lon
+  FROM directed d JOIN nodes p ON p.node_id = d.u JOIN nodes q ON q.node_id = d.v
+)"""
+
+BUILD_ROAD_NETWORK_SQL = f"WITH {ROAD_EDGES_SQL} SELECT * FROM edges"
