@@ -32,7 +32,12 @@ def tag(tags: str | Column, key: str) -> Column:
 
 
 def latest_nodes(nodes: DataFrame) -> DataFrame:
-    """One row per node id: the row with the highest version."""
+    """One row per node id: the row with the highest version.
+
+    Rows that share the highest version but disagree on position (overlapping
+    extracts) resolve to the highest latitude, then longitude, so the result
+    does not depend on row order.
+    """
     best = F.max(F.struct("version", "lat", "lon", "tags")).alias("b")
     return nodes.groupBy("node_id").agg(best).select(
         "node_id", F.col("b.lat").alias("lat"), F.col("b.lon").alias("lon"),

@@ -72,8 +72,9 @@ SELECT way_id AS osmid, highway, maxspeed, oneway_tag AS oneway, lanes FROM dw""
 # Directed drivable edges with attributes and end coordinates; CTE ``edges``.
 ROAD_EDGES_SQL = DRIVABLE_SQL + """,
 nodes AS (
-  SELECT node_id, arg_max(lat, version) AS lat, arg_max(lon, version) AS lon
-  FROM osm_nodes GROUP BY node_id
+  SELECT node_id, b.lat AS lat, b.lon AS lon FROM (
+    SELECT node_id, max(struct_pack(version := version, lat := lat, lon := lon)) AS b
+    FROM osm_nodes GROUP BY node_id)
 ),
 seg AS (
   SELECT way_id AS osmid, highway, maxspeed, lanes, i AS pos, node_refs[i] AS a, node_refs[i + 1] AS b,
