@@ -8,9 +8,13 @@ candidates, so a winner closer than ``r`` is exact. Points whose winner lies
 beyond ``r`` (or that have no candidate) are searched again with ``r`` and
 the cell size multiplied by ``growth``, until none remain.
 
-Matching runs on distinct coordinates: the distance depends on the position
-only, so repeated and stationary fixes are matched once, and the map-side
-partial aggregate of ``distinct`` collapses a hot location before the shuffle.
+Each cell holds the short array of segments whose padded box covers it, so
+matching a point is an equi-join on its cell (broadcast when the grid fits
+the broadcast budget) and a minimum over that array: no aggregation and no
+shuffle of the points, and every row, repeats included, flows through as it
+is. Directed twins and parallel edges share one segment (they tie on
+distance, and the smallest key wins). Only the few points left after the
+near rounds are deduplicated by coordinate for the far-point join.
 
 Distances are measured in a local plane at the point (see
 :func:`roadtrace.functions.geo.segment_distance_m`); ties to the millimetre go
@@ -26,13 +30,11 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import (EARTH_RADIUS_KM, METRES_PER_DEGREE, great_circle_km, round_half_even,
                              segment_distance_degrees, segment_distance_m)
-from ..session import broadcast_if_small, checkpointed
+from ..session import broadcast_if_small, checkpointed, fits_broadcast
 
 DEFAULT_RADIUS_M = 50.0
 DEFAULT_CELL_DEG = 0.002
 DEFAULT_GROWTH = 8
-# Grid rows (edge x cell) up to which the edge side of the join is broadcast.
-MAX_BROADCAST_CELL_ROWS = 2_000_000
 # Highest |latitude| used when widening longitude pads, to keep the cosine positive.
 MAX_PAD_LATITUDE = 89.0
 
@@ -96,86 +98,187 @@ def _best(coords: DataFrame, cells: DataFrame, cell_deg: float | None = None,
         "latitude", "longitude", "c.u", "c.v", "c.k", "c.dist_m")
 
 
-def _far_round(remaining: DataFrame, edges: DataFrame, r: float, c: float, growth: int,
-               bcast_rows: int) -> DataFrame:
-    """Match the last, far points exactly in one join.
+def _segments(edges: DataFrame) -> DataFrame:
+    """One straight segment per node pair, keyed by its smallest ``(u, v, k)`` edge.
 
-    The distance to one fixed reference edge bounds each point's nearest
-    distance from above. Points are put in radius classes ``r * growth^j``
+    Directed twins and parallel edges between the same two nodes have the
+    same geometry, so they tie on distance and the smallest key wins; only
+    that edge needs to be a candidate. End points are ordered by node id so
+    every twin measures exactly the same distance.
+    """
+    swap = F.col("u") > F.col("v")
+    e = edges.select(
+        F.least("u", "v").alias("na"), F.greatest("u", "v").alias("nb"),
+        F.struct(F.struct("u", "v", "k").alias("key"),
+                 F.when(swap, F.col("v_lat")).otherwise(F.col("u_lat")).alias("a_lat"),
+                 F.when(swap, F.col("v_lon")).otherwise(F.col("u_lon")).alias("a_lon"),
+                 F.when(swap, F.col("u_lat")).otherwise(F.col("v_lat")).alias("b_lat"),
+                 F.when(swap, F.col("u_lon")).otherwise(F.col("v_lon")).alias("b_lon")).alias("s"))
+    return e.groupBy("na", "nb").agg(F.min("s").alias("s")).select(
+        F.col("s.key.u").alias("u"), F.col("s.key.v").alias("v"), F.col("s.key.k").alias("k"),
+        F.col("s.a_lat").alias("u_lat"), F.col("s.a_lon").alias("u_lon"),
+        F.col("s.b_lat").alias("v_lat"), F.col("s.b_lon").alias("v_lon"))
+
+
+def _cell_arrays(cells: DataFrame) -> DataFrame:
+    """Per grid cell, the array of candidate segments whose padded box covers it."""
+    return cells.groupBy(F.col("cell.x").alias("cx"), F.col("cell.y").alias("cy")).agg(
+        F.collect_list(F.struct("u", "v", "k", "a_lat", "a_lon", "b_lat", "b_lon")).alias("cands"))
+
+
+def _nearest_in(cands: Column) -> Column:
+    """The candidate of least (millimetres, u, v, k) in an array of segments, or NULL.
+
+    The distance is :func:`roadtrace.functions.geo.segment_distance_m` with the
+    same arithmetic, evaluated as a chain of ``transform`` steps that each
+    keep their intermediate values, so no sub-expression is computed twice.
+    """
+    kx = F.col("_kx")
+    ky = F.lit(METRES_PER_DEGREE)
+    plat, plon = F.col("latitude"), F.col("longitude")
+    step1 = F.transform(cands, lambda e: F.struct(
+        e["u"].alias("u"), e["v"].alias("v"), e["k"].alias("k"),
+        ((e["a_lon"] - plon) * kx).alias("ax"), ((e["a_lat"] - plat) * ky).alias("ay"),
+        ((e["b_lon"] - plon) * kx).alias("bx"), ((e["b_lat"] - plat) * ky).alias("by")))
+    step2 = F.transform(step1, lambda e: F.struct(
+        e["u"].alias("u"), e["v"].alias("v"), e["k"].alias("k"), e["ax"].alias("ax"),
+        e["ay"].alias("ay"), (e["bx"] - e["ax"]).alias("dx"), (e["by"] - e["ay"]).alias("dy")))
+    step3 = F.transform(step2, lambda e: F.struct(
+        e["u"].alias("u"), e["v"].alias("v"), e["k"].alias("k"), e["ax"].alias("ax"),
+        e["ay"].alias("ay"), e["dx"].alias("dx"), e["dy"].alias("dy"),
+        (e["dx"] * e["dx"] + e["dy"] * e["dy"]).alias("len2"),
+        (-(e["ax"] * e["dx"] + e["ay"] * e["dy"])).alias("num")))
+    step4 = F.transform(step3, lambda e: F.struct(
+        e["u"].alias("u"), e["v"].alias("v"), e["k"].alias("k"), e["ax"].alias("ax"),
+        e["ay"].alias("ay"), e["dx"].alias("dx"), e["dy"].alias("dy"),
+        F.when(e["len2"] > 0, e["num"] / e["len2"]).otherwise(F.lit(0.0)).alias("t")))
+    step5 = F.transform(step4, lambda e: F.struct(
+        e["u"].alias("u"), e["v"].alias("v"), e["k"].alias("k"), e["ax"].alias("ax"),
+        e["ay"].alias("ay"), e["dx"].alias("dx"), e["dy"].alias("dy"),
+        F.when(e["t"] < 0, F.lit(0.0)).when(e["t"] > 1, F.lit(1.0)).otherwise(e["t"]).alias("t")))
+    step6 = F.transform(step5, lambda e: F.struct(
+        e["u"].alias("u"), e["v"].alias("v"), e["k"].alias("k"),
+        (e["ax"] + e["t"] * e["dx"]).alias("cx"), (e["ay"] + e["t"] * e["dy"]).alias("cy")))
+    step7 = F.transform(step6, lambda e: F.struct(
+        e["u"].alias("u"), e["v"].alias("v"), e["k"].alias("k"),
+        F.sqrt(e["cx"] * e["cx"] + e["cy"] * e["cy"]).alias("d")))
+    ranked = F.transform(step7, lambda e: F.struct(
+        F.rint(e["d"] * 1000.0).cast("long").alias("mm"), e["u"].alias("u"), e["v"].alias("v"),
+        e["k"].alias("k"), e["d"].alias("dist_m")))
+    return F.array_min(ranked)
+
+
+def _lookup(points: DataFrame, arrays: DataFrame, cell_deg: float) -> DataFrame:
+    """Each point row with ``_best``: its candidate of least (millimetres, u, v, k), or NULL.
+
+    A per-row equi-join on the point's cell (broadcast when the arrays fit)
+    and a minimum over the cell's short candidate array: no aggregation, so
+    every row, repeats included, passes through without a shuffle.
+    """
+    cols = points.columns
+    p = points.select("*", F.floor(F.col("latitude") / cell_deg).cast("long").alias("_cy"),
+                      F.floor(F.col("longitude") / cell_deg).cast("long").alias("_cx"))
+    j = p.join(arrays, (p["_cx"] == arrays["cx"]) & (p["_cy"] == arrays["cy"]), "left")
+    j = j.withColumn("_kx", F.lit(METRES_PER_DEGREE) * F.cos(F.radians(F.col("latitude"))))
+    return j.select(*[p[c] for c in cols], _nearest_in(F.col("cands")).alias("_best"))
+
+
+def _far_round(remaining: DataFrame, segs: DataFrame, r: float, c: float, growth: int,
+               grid_rows: int) -> DataFrame:
+    """Match the last, far points exactly in one join over their distinct coordinates.
+
+    The distance to one fixed reference segment bounds each point's nearest
+    distance from above. Coordinates are put in radius classes ``r * growth^j``
     just above that bound, and each class is joined only to the grid of its
-    own radius, so every point's nearest edge is among its candidates.
+    own radius, so every coordinate's nearest segment is among its candidates.
+    Returns ``latitude, longitude, u, v, k, dist_m`` per distinct coordinate.
     """
-    ref = edges.agg(F.min(F.struct("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon"))
-                    .alias("e")).first()["e"]
+    ref = segs.agg(F.min(F.struct("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon"))
+                   .alias("e")).first()["e"]
     bound = segment_distance_m("latitude", "longitude", F.lit(ref["u_lat"]), F.lit(ref["u_lon"]),
                                F.lit(ref["v_lat"]), F.lit(ref["v_lon"])) + F.lit(1.0)
     cls = F.greatest(F.lit(0), F.ceil(F.log(float(growth), bound / F.lit(r)))).cast("int")
-    pts = checkpointed(remaining.select("latitude", "longitude", cls.alias("cls")))
+    pts = checkpointed(remaining.select("latitude", "longitude").distinct()
+                       .select("latitude", "longitude", cls.alias("cls")))
     classes = sorted(row["cls"] for row in pts.select("cls").distinct().collect())
     grids = None
     for j in classes:
-        rj, cj = r * growth ** j, c * growth ** j
-        g = _edge_cells(edges, rj, cj).withColumn("cls", F.lit(j))
+        g = _edge_cells(segs, r * growth ** j, c * growth ** j).withColumn("cls", F.lit(j))
         grids = g if grids is None else grids.unionByName(g)
     cell = None
     for j in classes:
-        cj = c * growth ** j
-        e = point_cell(F.col("latitude"), F.col("longitude"), cj)
+        e = point_cell(F.col("latitude"), F.col("longitude"), c * growth ** j)
         cell = F.when(F.col("cls") == j, e) if cell is None else cell.when(F.col("cls") == j, e)
     pts = pts.withColumn("cell", cell)
-    if len(classes) * bcast_rows <= MAX_BROADCAST_CELL_ROWS:
+    if fits_broadcast(grids, len(classes) * grid_rows):
         grids = F.broadcast(grids)
     return _best(pts, grids, on=("cls", "cell"))
 
 
-def match_coordinates(coords: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
-                      cell_deg: float = DEFAULT_CELL_DEG, growth: int = DEFAULT_GROWTH,
-                      max_dist_m: float | None = None, near_rounds: int = 2) -> DataFrame:
-    """Nearest edge of each distinct ``(latitude, longitude)``.
+def _unmatched(points: DataFrame) -> DataFrame:
+    return points.select("*", F.lit(None).cast("long").alias("u"), F.lit(None).cast("long").alias("v"),
+                         F.lit(None).cast("int").alias("k"), F.lit(None).cast("double").alias("dist_m"))
+
+
+def _unpack(looked: DataFrame) -> DataFrame:
+    return looked.select(*[c for c in looked.columns if c != "_best"],
+                         F.col("_best.u").alias("u"), F.col("_best.v").alias("v"),
+                         F.col("_best.k").alias("k"), F.col("_best.dist_m").alias("dist_m"))
 
-    Returns ``latitude, longitude, u, v, k, dist_m``. Without ``max_dist_m``
-    every coordinate is matched (when there are edges): ``near_rounds``
-    widening rounds settle all but the far points, which one class-partitioned
-    join then settles. With ``max_dist_m``, coordinates farther than that from
-    every edge are left out.
+
+def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
+               cell_deg: float = DEFAULT_CELL_DEG, growth: int = DEFAULT_GROWTH,
+               max_dist_m: float | None = None, near_rounds: int = 2) -> DataFrame:
+    """Every row of ``points`` (with ``latitude``, ``longitude``) plus its nearest ``u, v, k, dist_m``.
+
+    Round 1 looks each point up in a grid of cells holding the segments
+    within ``radius_m``; a winner closer than the radius is exact. Points
+    left over are looked up again with the radius and cell multiplied by
+    ``growth``, and any still left are settled by a class-partitioned join
+    over their distinct coordinates (:func:`_far_round`). With
+    ``max_dist_m`` a single round with a radius beyond the cut-off decides
+    every point, and those farther than the cut-off get NULL edge columns.
+    Without edges every edge column is NULL.
     """
-    if edges.isEmpty():
-        return coords.select("latitude", "longitude").limit(0).select(
-            "latitude", "longitude", F.lit(None).cast("long").alias("u"),
-            F.lit(None).cast("long").alias("v"), F.lit(None).cast("int").alias("k"),
-            F.lit(None).cast("double").alias("dist_m"))
-    edges = edges.select("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon")
+    segs = checkpointed(_segments(edges.select("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon")))
     if max_dist_m is not None:
-        # One round whose radius exceeds the cut-off decides every point exactly.
         r = max_dist_m + 1.0
         c = max(cell_deg, r / METRES_PER_DEGREE)
-        cells = broadcast_if_small(_edge_cells(edges, r, c), MAX_BROADCAST_CELL_ROWS)
-        return _best(coords, cells, c).filter(F.col("dist_m") <= max_dist_m)
-    remaining = coords.select("latitude", "longitude")
-    found = []
+        cells = _edge_cells(segs, r, c)
+        arrays = _cell_arrays(cells)
+        arrays = F.broadcast(arrays) if fits_broadcast(cells) else arrays
+        out = _unpack(_lookup(points, arrays, c))
+        near = F.col("dist_m") <= F.lit(max_dist_m)
+        return out.select(*points.columns, *[F.when(near, F.col(x)).alias(x)
+                                             for x in ("u", "v", "k", "dist_m")])
     r, c = radius_m, cell_deg
-    # Widening r and the cell together never raises the cells per edge much
-    # ((extent + 2r) / cell shrinks), so the first round's grid size, with
-    # room for one extra cell per side, bounds every later round's.
-    grid_rows = _edge_cells(edges, r, c).count() * 4
-    bcast = grid_rows <= MAX_BROADCAST_CELL_ROWS
+    # Widening r and the cell together never raises the cells per segment much
+    # ((extent + 2r) / cell shrinks), so the first grid, with room for one extra
+    # cell per side, bounds every later one.
+    grid_rows = _edge_cells(segs, r, c).count() * 4
+    if grid_rows == 0:
+        return _unmatched(points)
+    bcast = fits_broadcast(_edge_cells(segs, r, c), grid_rows)
+    parts = []
+    cur = points
     for _ in range(max(1, near_rounds)):
-        cells = _edge_cells(edges, r, c)
-        best = checkpointed(_best(remaining, F.broadcast(cells) if bcast else cells, c))
+        arrays = _cell_arrays(_edge_cells(segs, r, c))
+        looked = checkpointed(_lookup(cur, F.broadcast(arrays) if bcast else arrays, c))
         # A winner within the radius (less a millimetre, for the rounding of ties) is exact.
-        sure = best.filter(F.col("dist_m") <= r - 0.001)
-        found.append(sure)
-        remaining = remaining.join(sure.select("latitude", "longitude"),
-                                   ["latitude", "longitude"], "left_anti")
-        if remaining.isEmpty():
-            remaining = None
+        sure = F.col("_best.dist_m") <= F.lit(r - 0.001)
+        parts.append(_unpack(looked.filter(sure)))
+        cur = looked.filter(~F.coalesce(sure, F.lit(False))).drop("_best")
+        if cur.isEmpty():
+            cur = None
             break
         r, c = r * growth, c * growth
-    if remaining is not None:
-        found.append(_far_round(remaining, edges, r, c, growth, grid_rows))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
+    if cur is not None:
+        far = _far_round(cur, segs, r, c, growth, grid_rows)
+        parts.append(cur.join(far, ["latitude", "longitude"]).select(
+            *points.columns, "u", "v", "k", "dist_m"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -185,21 +288,20 @@ def nearest_edge(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_
     """Each point's nearest directed edge: ``traj_id, timestamp, latitude, longitude, u, v, k, dist_km``.
 
     With ``max_dist_m`` points farther than that from every edge keep NULL
-    edge columns; without it every point is matched however far.
+    edge columns; without it every point is matched however far, and there
+    are no rows when there are no edges.
     """
-    coords = points.select("latitude", "longitude").distinct()
-    m = match_coordinates(coords, edges, radius_m, cell_deg, growth, max_dist_m)
-    how = "left" if max_dist_m is not None else "inner"
     cols = ["traj_id", "timestamp", "latitude", "longitude", *keep]
-    return points.select(*cols).join(m, ["latitude", "longitude"], how).select(
-        *cols, "u", "v", "k", (F.col("dist_m") / 1000.0).alias("dist_km"))
+    m = match_rows(points.select(*cols), edges, radius_m, cell_deg, growth, max_dist_m)
+    if max_dist_m is None:
+        m = m.filter(F.col("u").isNotNull())
+    return m.select(*cols, "u", "v", "k", (F.col("dist_m") / 1000.0).alias("dist_km"))
 
 
 def endpoint_distances(matched: DataFrame, edges: DataFrame,
                        radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """Great-circle km from each matched point to its edge's two nodes, 6 decimals."""
-    e = broadcast_if_small(edges.select("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon"),
-                           MAX_BROADCAST_CELL_ROWS)
+    e = broadcast_if_small(edges.select("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon"))
     j = matched.join(e, ["u", "v", "k"])
     return j.select(
         *matched.columns,
@@ -233,7 +335,7 @@ def matched_record(nearest: DataFrame, edges: DataFrame, metric: str = "km") ->
     ``nearest`` has ``traj_id, timestamp, latitude, longitude, u, v, k,
     dist_km`` and optionally ``speed``, ``upload_id`` and ``region``.
     """
-    e = broadcast_if_small(edges, MAX_BROADCAST_CELL_ROWS)
+    e = broadcast_if_small(edges)
     j = nearest.join(e, ["u", "v", "k"])
     if metric == "degrees":
         swap = F.col("u") > F.col("v")

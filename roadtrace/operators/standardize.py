@@ -19,8 +19,6 @@ MAPPING_COLUMNS = ("id_column", "time_column", "lat_column", "lon_column")
 # Rejection reasons, in the order they are tested.
 REASONS = ("unknown_upload", "missing_columns", "missing_id", "missing_time",
            "missing_coordinate", "out_of_range")
-# Uploads are one row per file; above this many they are joined without broadcast.
-MAX_BROADCAST_UPLOADS = 1_000_000
 
 
 def to_timestamp(c: Column, dtype: T.DataType, time_unit: str = "seconds") -> Column:
@@ -110,7 +108,10 @@ class Standardized:
 
 
 def _mapped(valid_mappings: list[tuple], pings: DataFrame, which: int, cast) -> Column:
-    """CASE over the distinct valid mappings choosing the mapped column per row."""
+    """The mapped column per row: direct when all valid uploads share one mapping, else a CASE."""
+    if len(valid_mappings) == 1:
+        name = valid_mappings[0][which]
+        return cast(F.col(name), pings.schema[name].dataType)
     expr = None
     for m in valid_mappings:
         cond = F.lit(True)
@@ -121,32 +122,31 @@ def _mapped(valid_mappings: list[tuple], pings: DataFrame, which: int, cast) ->
     return expr if expr is not None else F.lit(None)
 
 
-def standardize_uploads(pings: DataFrame, uploads: DataFrame,
-                        time_unit: str = "seconds") -> Standardized:
-    """Validate mappings and pings and rename to the standard point schema.
+def stage_uploads(pings: DataFrame, uploads: DataFrame, time_unit: str = "seconds") -> DataFrame:
+    """Every ping with its standardized columns, a rejection ``reason`` (NULL when kept) and
+    ``status`` ('kept' or 'rejected').
 
     An upload whose mapping names a column the pings lack is rejected whole
     (``missing_columns``); a ping of an upload with no uploads row is
     ``unknown_upload``. Other rows are rejected for a missing id, a missing or
     unreadable time, a null or NaN coordinate, or a coordinate out of range.
-    A coordinate of exactly 0 is accepted.
+    A coordinate of exactly 0 is accepted. One narrow stage: the uploads'
+    checks are broadcast after a size check.
     """
     check = mapping_check(uploads, pings.columns).select(
         "upload_id", "ok", *[F.col(c).alias(f"_m_{c}") for c in MAPPING_COLUMNS])
-    # Distinct valid mappings are at most a handful of name tuples over the schema.
+    # Distinct valid mappings are a handful of name tuples over the pings schema.
     valid_mappings = [tuple(r) for r in check.filter("ok").select(
         *[f"_m_{c}" for c in MAPPING_COLUMNS]).distinct().collect()]
-    joined = pings.join(broadcast_if_small(check, MAX_BROADCAST_UPLOADS), "upload_id", "left")
+    joined = pings.join(broadcast_if_small(check), "upload_id", "left")
     traj = _mapped(valid_mappings, pings, 0, lambda c, t: c.cast("string"))
     ts = _mapped(valid_mappings, pings, 1, lambda c, t: to_timestamp(c, t, time_unit))
     lat = _mapped(valid_mappings, pings, 2, lambda c, t: c.cast("double"))
     lon = _mapped(valid_mappings, pings, 3, lambda c, t: c.cast("double"))
     staged = joined.select(
-        *[F.col(c) for c in pings.columns], F.col("ok"),
-        *[F.col(f"_m_{c}") for c in MAPPING_COLUMNS],
-    ).select(
         *[F.col(c) for c in pings.columns], "ok",
-        traj.alias("_traj_id"), ts.alias("_timestamp"), lat.alias("_latitude"), lon.alias("_longitude"))
+        traj.alias("_traj_id"), ts.alias("_timestamp"), lat.alias("_latitude"),
+        lon.alias("_longitude"))
     coord = _coordinate_state(F.col("_latitude"), F.col("_longitude"))
     reason = (F.when(F.col("ok").isNull(), F.lit("unknown_upload"))
               .when(~F.col("ok"), F.lit("missing_columns"))
@@ -154,13 +154,18 @@ def standardize_uploads(pings: DataFrame, uploads: DataFrame,
               .when(F.col("_timestamp").isNull(), F.lit("missing_time"))
               .when(coord == "missing", F.lit("missing_coordinate"))
               .when(coord == "out_of_range", F.lit("out_of_range")))
-    staged = staged.withColumn("reason", reason)
-    points = staged.filter(F.col("reason").isNull()).select(
+    return staged.withColumn("reason", reason).drop("ok").withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
+
+
+def split_staged(staged: DataFrame, ping_columns: list[str]) -> Standardized:
+    """Clean points, quarantine and per-upload counts from :func:`stage_uploads` rows."""
+    points = staged.filter(F.col("status") == "kept").select(
         F.col("_traj_id").alias("traj_id"), F.col("_timestamp").alias("timestamp"),
         F.col("_latitude").alias("latitude"), F.col("_longitude").alias("longitude"),
         F.col("upload_id").cast("long").alias("upload_id"))
-    rejected = staged.filter(F.col("reason").isNotNull()).select(
-        "upload_id", "reason", *[c for c in pings.columns if c != "upload_id"])
+    rejected = staged.filter(F.col("status") == "rejected").select(
+        "upload_id", "reason", *[c for c in ping_columns if c != "upload_id"])
     summary = staged.groupBy("upload_id").agg(
         F.count_if(F.col("reason").isNull()).alias("kept"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -168,6 +173,17 @@ def standardize_uploads(pings: DataFrame, uploads: DataFrame,
     return Standardized(points, rejected, summary)
 
 
+def standardize_uploads(pings: DataFrame, uploads: DataFrame,
+                        time_unit: str = "seconds") -> Standardized:
+    """Validate mappings and pings and rename to the standard point schema.
+
+    See :func:`stage_uploads` for the rules; returns clean points
+    (``traj_id, timestamp, latitude, longitude, upload_id``), the quarantine
+    with a reason per row, and per-upload counts.
+    """
+    return split_staged(stage_uploads(pings, uploads, time_unit), pings.columns)
+
+
 def standard_points(pings: DataFrame, uploads: DataFrame, time_unit: str = "seconds") -> DataFrame:
     """Only the clean points of :func:`standardize_uploads`."""
     return standardize_uploads(pings, uploads, time_unit).points

@@ -73,15 +73,20 @@ class Context:
     # -- ingest ---------------------------------------------------------------
 
     def standardized(self) -> standardize.Standardized:
-        """Clean points, quarantine and per-upload summary, each written once."""
+        """Clean points, quarantine and per-upload counts.
+
+        Pings are scanned once: every row is staged with its reason and written
+        partitioned by status, so points and quarantine are partition-pruned
+        reads of one table; the per-upload counts are written beside it.
+        """
         def build():
-            st = standardize.standardize_uploads(self.table("pings"), self.table("uploads"),
-                                                 self.time_unit)
+            pings = self.table("pings")
+            staged = standardize.stage_uploads(pings, self.table("uploads"), self.time_unit)
             base = run_dir(self.spark, "standardize")
-            return standardize.Standardized(
-                write_table(st.points, f"{base}/points"),
-                write_table(st.rejected, f"{base}/rejected"),
-                write_table(st.summary, f"{base}/summary"))
+            staged.write.partitionBy("status").parquet(f"{base}/staged")
+            st = standardize.split_staged(self.spark.read.parquet(f"{base}/staged"), pings.columns)
+            return standardize.Standardized(st.points, st.rejected,
+                                            write_table(st.summary, f"{base}/summary"))
         return self._stage("standardized", (self.time_unit,), build)
 
     def points(self) -> DataFrame:

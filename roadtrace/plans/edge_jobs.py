@@ -163,8 +163,7 @@ def lane_count(spark: SparkSession, tables_dir: str, metric: str = "km") -> Data
 
 def _offsets_in_degrees(ctx: Context) -> DataFrame:
     """Matched points with ``dist`` replaced by the planar offset in degrees to the segment."""
-    edges = broadcast_if_small(ctx.edges().select(*KEY, "u_lat", "u_lon", "v_lat", "v_lon"),
-                               matching.MAX_BROADCAST_CELL_ROWS)
+    edges = broadcast_if_small(ctx.edges().select(*KEY, "u_lat", "u_lon", "v_lat", "v_lon"))
     swap = F.col("u") > F.col("v")
     deg = segment_distance_degrees(
         "latitude", "longitude",

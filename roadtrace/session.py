@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -65,12 +66,47 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting it: at most ``max_rows`` rows.
+# Largest estimated size of a side that is broadcast (bytes); override with this session setting.
+BROADCAST_BYTES_SETTING = "roadtrace.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+
+
+def _field_bytes(dt: T.DataType) -> int:
+    if isinstance(dt, T.StructType):
+        return sum(_field_bytes(f.dataType) for f in dt.fields) + 8
+    if isinstance(dt, (T.ArrayType, T.MapType)):
+        return 128
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return 32
+    if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dt, (T.BooleanType, T.ByteType, T.ShortType)):
+        return 2
+    return 8
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough upper estimate of one row's size in memory, from the schema."""
+    return _field_bytes(df.schema) + 16
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """Bytes a broadcast side may take: the session setting, else the default."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
+    """Whether ``df`` (``rows`` rows, counted when not given) fits the broadcast budget."""
+    n = df.count() if rows is None else rows
+    return n * estimated_row_bytes(df) <= broadcast_budget(df.sparkSession)
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only after checking its size against the broadcast budget.
 
     Larger inputs are returned as they are, so the join falls back to a
     shuffle join that adaptive execution can split when keys are skewed.
     """
-    if df.count() <= max_rows:
+    if fits_broadcast(df, rows):
         return F.broadcast(df)
     return df
