@@ -129,20 +129,26 @@ def time_groups(points: DataFrame, span_seconds: int = TIME_GROUP_SECONDS,
                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Split trajectories into runs lasting at most ``span_seconds`` from the run's first point.
 
-    A gap longer than the span always starts a run, so trajectories are first
-    cut at such gaps into segments. Within a segment each cut depends on the
-    previous one; the starts are found by folding the segment's sorted distinct
-    timestamps (a built-in ``aggregate``), and each point's group is the count
-    of starts at or before it plus the groups of earlier segments. Columns
-    named in ``carry`` are kept beside the point columns.
+    Groups depend only on a trajectory's distinct timestamps, so they are
+    found on ``(traj_id, timestamp)`` pairs and joined back to every point
+    (repeats and equal times share a group whatever their order). A gap
+    longer than the span always starts a run, so trajectories are first cut
+    at such gaps into segments. Within a segment each cut depends on the
+    previous one; the starts are found by folding the segment's sorted
+    timestamps (a built-in ``aggregate``; the fold holds one segment's
+    distinct times, bounded by its duration at the time resolution, not by
+    its rows). Each time's group is the running count of starts up to it,
+    taken with the bucketed running sum. Columns named in ``carry`` are kept
+    beside the point columns.
     """
     span_us = span_seconds * 1_000_000
-    s = with_neighbours(points, ["traj_id"], POINT_ORDER, POINT_ORDER, next=False,
+    times = points.select("traj_id", "timestamp").distinct()
+    s = with_neighbours(times, ["traj_id"], ["timestamp"], ["timestamp"], next=False,
                         bucket_seconds=bucket_seconds)
     us = F.unix_micros("timestamp")
     gap = F.col("_prev").isNull() | ((us - F.unix_micros(F.col("_prev.timestamp"))) > span_us)
     s = s.withColumn("_gap", gap.cast("long")).drop("_prev")
-    s = with_running_sum(s, ["traj_id"], POINT_ORDER, F.col("_gap"), "segment",
+    s = with_running_sum(s, ["traj_id"], ["timestamp"], F.col("_gap"), "segment",
                          bucket_seconds=bucket_seconds).drop("_gap")
     fold = F.expr(
         f"""aggregate(times, named_struct('cur', CAST(NULL AS BIGINT), 'starts', CAST(array() AS ARRAY<BIGINT>)),
@@ -150,14 +156,13 @@ def time_groups(points: DataFrame, span_seconds: int = TIME_GROUP_SECONDS,
                              named_struct('cur', t, 'starts', concat(acc.starts, array(t))), acc),
               acc -> acc.starts)""")
     seg = (s.groupBy("traj_id", "segment")
-           .agg(F.array_sort(F.collect_set(us)).alias("times"), F.min("timestamp").alias("seg_start"))
-           .withColumn("starts", fold).drop("times")
-           .withColumn("n_groups", F.size("starts").cast("long")))
-    seg = with_running_sum(seg, ["traj_id"], ["seg_start"], F.col("n_groups"), "groups_through",
-                           bucket_seconds=bucket_seconds)
-    seg = seg.select("traj_id", "segment", "starts",
-                     (F.col("groups_through") - F.col("n_groups")).alias("groups_before"))
-    out = s.join(seg, ["traj_id", "segment"], "inner")
-    idx = F.size(F.filter("starts", lambda x: x <= F.unix_micros(F.col("timestamp")))) - 1
-    return out.select(*POINT_COLUMNS, *carry,
-                      (F.col("groups_before") + idx).cast("int").alias("time_group"))
+           .agg(F.array_sort(F.collect_list(us)).alias("times"))
+           .select("traj_id", fold.alias("starts")))
+    starts = seg.select("traj_id", F.explode("starts").alias("_us")).withColumn("_start", F.lit(1))
+    marked = s.withColumn("_us", us).join(starts, ["traj_id", "_us"], "left").select(
+        "traj_id", "timestamp", F.coalesce(F.col("_start"), F.lit(0)).alias("_start"))
+    marked = with_running_sum(marked, ["traj_id"], ["timestamp"], F.col("_start"), "_n",
+                              bucket_seconds=bucket_seconds)
+    grouped = marked.select("traj_id", "timestamp", (F.col("_n") - 1).cast("int").alias("time_group"))
+    return points.join(grouped, ["traj_id", "timestamp"], "inner").select(
+        *POINT_COLUMNS, *carry, "time_group")
