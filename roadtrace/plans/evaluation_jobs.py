@@ -9,6 +9,7 @@ from ..operators import edges as E
 from ..operators import evaluation as V
 from ..session import run_dir, write_table
 from .context import Context
+from .edge_jobs import EDGE_METADATA_CTE_SQL
 
 
 def parse_saved_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +108,26 @@ def score_roads(spark: SparkSession, tables_dir: str) -> DataFrame:
     updated = write_table(V.update_roads(ctx.table("roads"), flags),
                           f"{run_dir(spark, 'roads')}/roads")
     return V.roads_accuracy(updated).select(F.col("scored").alias("roads_scored"), "accuracy")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables for the jobs on fresh inference.
+# ---------------------------------------------------------------------------
+
+WAY_ONEWAY_SQL = f"""WITH {EDGE_METADATA_CTE_SQL}
+SELECT osmid, coalesce(bool_and(inf_oneway), false) AS inf_oneway FROM md GROUP BY osmid"""
+
+WAY_OSM_ONEWAY_SQL = f"""WITH {EDGE_METADATA_CTE_SQL}
+SELECT osmid, coalesce(bool_and(inf_oneway), false) AS inf_oneway, bool_and(osm_oneway) AS osm_oneway
+FROM md GROUP BY osmid"""
+
+SCORE_ROADS_SQL = f"""WITH {EDGE_METADATA_CTE_SQL},
+flags AS (SELECT osmid, coalesce(bool_and(inf_oneway), false) AS f FROM md GROUP BY osmid),
+updated AS (
+  SELECT r.id, r.osm_oneway_direction,
+         CASE WHEN flags.osmid IS NOT NULL THEN flags.f ELSE r.inf_oneway_direction END AS inf
+  FROM roads r LEFT JOIN flags ON flags.osmid = r.id
+)
+SELECT count(*) AS roads_scored,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE inf = osm_oneway_direction))::DOUBLE / count(*) END AS accuracy
+FROM updated WHERE inf IS NOT NULL"""
