@@ -245,14 +245,17 @@ def running_quartiles(matched: DataFrame, partitions: int | None = None) -> Data
 # One aggregation per edge
 # ---------------------------------------------------------------------------
 
-def edge_aggregates(voted: DataFrame, max_speed_kmh: float = MAX_EDGE_SPEED_KMH) -> DataFrame:
+def edge_aggregates(voted: DataFrame, max_speed_kmh: float = MAX_EDGE_SPEED_KMH,
+                    consensus: bool = True) -> DataFrame:
     """Counts, speed range, largest offset, vote totals and OSM consensus per edge, in one pass.
 
     ``voted`` is matched points with a ``vote`` column. A vote total is NULL,
-    not 0, when there is no such vote. Consensus attributes are the most
-    frequent non-null value, ties to the lowest.
+    not 0, when there is no such vote. Consensus attributes (when asked for)
+    are the most frequent non-null value, ties to the lowest.
     """
     top = F.max("speed")
+    modes = [F.mode(c, deterministic=True).alias(f"osm_{c}")
+             for c in ("osmid", "highway", "maxspeed", "oneway", "lanes")] if consensus else []
     return voted.groupBy(*EDGE_KEY).agg(
         F.count(F.lit(1)).alias("count"),
         round_half_even(F.min("speed"), 2).alias("min_s"),
@@ -261,8 +264,7 @@ def edge_aggregates(voted: DataFrame, max_speed_kmh: float = MAX_EDGE_SPEED_KMH)
         F.max("dist").alias("max_dist"),
         F.sum(F.when(F.col("vote") == "uv", F.lit(1))).cast("long").alias("uv"),
         F.sum(F.when(F.col("vote") == "vu", F.lit(1))).cast("long").alias("vu"),
-        *[F.mode(c, deterministic=True).alias(f"osm_{c}")
-          for c in ("osmid", "highway", "maxspeed", "oneway", "lanes")],
+        *modes,
     )
 
 
@@ -336,7 +338,7 @@ def edge_metadata(matched: DataFrame, edges: DataFrame | None = None, quartiles:
     its points.
     """
     voted = direction_votes(matched, bucket_seconds=bucket_seconds)
-    agg = edge_aggregates(voted)
+    agg = edge_aggregates(voted, consensus=edges is None)
     if quartiles == "exact":
         q = exact_quartiles(matched, list(EDGE_KEY), "speed")
         q = q.select(*EDGE_KEY, *[round_half_even(f"q{i}", 2).alias(f"q{i}") for i in (1, 2, 3)])
@@ -355,7 +357,7 @@ def edge_metadata(matched: DataFrame, edges: DataFrame | None = None, quartiles:
                              F.col("oneway").alias("e_oneway"), F.col("lanes").alias("e_lanes"))
         out = out.join(attrs, list(EDGE_KEY), "left")
         for c in ("osmid", "highway", "maxspeed", "oneway", "lanes"):
-            out = out.withColumn(f"osm_{c}", F.coalesce(F.col(f"e_{c}"), F.col(f"osm_{c}")))
+            out = out.withColumnRenamed(f"e_{c}", f"osm_{c}")
     rule = {"ratio": oneway_ratio, "guarded": oneway_guarded}.get(oneway_rule)
     if rule is None:
         raise ValueError("oneway_rule must be 'ratio' or 'guarded'")
