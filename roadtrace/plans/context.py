@@ -57,6 +57,9 @@ class Context:
 
     def __post_init__(self) -> None:
         self._sig = _signature(self.tables_dir)
+        # Results are instants rendered and compared in UTC; text times are read as UTC.
+        if self.spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            self.spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)

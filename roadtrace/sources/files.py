@@ -110,14 +110,6 @@ def _make_dirs(uri: str) -> None:
     filesystem.create_dir(p, recursive=True)
 
 
-def _iso(ts: pd.Series) -> list:
-    """Timestamps as ISO text in UTC with microseconds (naive values are UTC session time)."""
-    s = pd.to_datetime(ts)
-    if s.dt.tz is not None:
-        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-    return [None if pd.isna(t) else t.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z" for t in s]
-
-
 def _chunks(batches: Iterator[pd.DataFrame], key: str | None) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         groups = pdf.groupby(key, dropna=False, sort=False) if key else [(None, pdf)]
@@ -128,25 +120,24 @@ def _chunks(batches: Iterator[pd.DataFrame], key: str | None) -> Iterator[pd.Dat
 
 def _records_json(pdf: pd.DataFrame) -> bytes:
     out = pdf.copy()
-    for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            out[c] = _iso(out[c])
     recs = out.astype(object).where(out.notna(), None).to_dict(orient="records")
     return json.dumps(recs).encode()
 
 
 def _columns_json(pdf: pd.DataFrame) -> bytes:
     out = pdf.copy()
-    for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            out[c] = _iso(out[c])
     doc = {c: {str(i): (None if pd.isna(v) else (repr(float(v)) if isinstance(v, float) else str(v)))
                for i, v in enumerate(out[c].tolist())} for c in out.columns}
     return json.dumps(doc).encode()
 
 
-def _feather(pdf: pd.DataFrame, schema: pa.Schema) -> bytes:
+def _feather(pdf: pd.DataFrame, schema: pa.Schema, session_tz: str) -> bytes:
     import pyarrow.feather as feather
+    pdf = pdf.copy()
+    for c in pdf.columns:
+        # Workers see timestamps as naive wall-clock times of the session time zone.
+        if pd.api.types.is_datetime64_any_dtype(pdf[c]) and pdf[c].dt.tz is None:
+            pdf[c] = pdf[c].dt.tz_localize(session_tz).dt.tz_convert("UTC")
     table = pa.Table.from_pandas(pdf, schema=schema, preserve_index=False)
     buf = io.BytesIO()
     feather.write_feather(table, buf)
@@ -165,9 +156,6 @@ def _col_letter(i: int) -> str:
 def _xlsx(pdf: pd.DataFrame) -> bytes:
     """A one-sheet workbook: a header row, then text as inline strings and numbers as values."""
     out = pdf.copy()
-    for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            out[c] = _iso(out[c])
     rows = []
     cols = list(out.columns)
     header = "".join(f'<c r="{_col_letter(j)}1" t="inlineStr"><is><t>{escape(str(c))}</t></is></c>'
@@ -236,10 +224,14 @@ def write_files(df: DataFrame, path: str, fmt: str, split_by: str | None = "uplo
     ``file``, ``rows``; the write runs when that result is evaluated.
     """
     encode, ext = WRITERS[fmt]
-    arrow_schema = pa.Schema.from_pandas(df.limit(0).toPandas(), preserve_index=False)
-    if fmt == "feather":
-        from pyspark.sql.pandas.types import to_arrow_schema
-        arrow_schema = to_arrow_schema(df.schema)
+    if fmt != "feather":
+        # Timestamps leave the JVM as text with their offset, so no time zone is assumed later.
+        df = df.select(*[F.date_format(c.name, TIMESTAMP_FORMAT).alias(c.name)
+                         if isinstance(c.dataType, T.TimestampType) else F.col(c.name)
+                         for c in df.schema.fields])
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow_schema = to_arrow_schema(df.schema)
+    session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     _make_dirs(path)
     base = path.rstrip("/")
 
@@ -247,7 +239,7 @@ def write_files(df: DataFrame, path: str, fmt: str, split_by: str | None = "uplo
         done = []
         for part in _chunks(batches, split_by):
             name = f"{base}/part-{uuid.uuid4().hex}{ext}"
-            data = _feather(part, arrow_schema) if fmt == "feather" else encode(part)
+            data = _feather(part, arrow_schema, session_tz) if fmt == "feather" else encode(part)
             with _open_output(name) as out:
                 out.write(data)
             done.append((name, len(part)))
@@ -384,3 +376,28 @@ def read_osm_xml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
                     lambda r: r["_ref"]).alias("node_refs"),
         tags("tag").alias("tags"), F.col("_version").alias("version"))
     return nodes, ways
+
+
+# ---------------------------------------------------------------------------
+# Databases
+# ---------------------------------------------------------------------------
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, partitions: int = 1) -> DataFrame:
+    """A database table (for example the roads table) read in ``partitions`` parallel ranges.
+
+    The caller supplies the connection URL and properties (user, password,
+    driver); nothing is assumed about the database.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions, properties=properties)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict,
+               batch_size: int = 10_000, mode: str = "append") -> None:
+    """Write ``df`` to a database table in batched inserts (for example a staging table of
+    updated road flags that the database then merges)."""
+    df.write.option("batchsize", batch_size).jdbc(url, table, mode=mode, properties=properties)
