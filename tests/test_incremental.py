@@ -23,13 +23,12 @@ def test_one_at_a_time_equals_all_at_once_and_replay_is_harmless(spark):
     ctx = Context(spark, d)
     bulk, ordered = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="state-")
     applied = I.apply_uploads(spark, bulk, ctx.points(), ctx.edges())
-    assert applied
-    in_order = incremental_jobs.apply_in_order(spark, d, ordered)
-    assert sorted(in_order) == applied
+    assert applied == ctx.points().select("upload_id").distinct().count()
+    assert incremental_jobs.apply_in_order(spark, d, ordered) == applied
     a, b = _table(spark, bulk), _table(spark, ordered)
     assert_same_rows(a, b)
     # Applying everything again changes nothing.
-    assert I.apply_uploads(spark, bulk, ctx.points(), ctx.edges()) == []
+    assert I.apply_uploads(spark, bulk, ctx.points(), ctx.edges()) == 0
     assert_same_rows(_table(spark, bulk), a)
 
 
