@@ -188,8 +188,10 @@ def export_edge_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
     text = edge_results_text(_metadata(ctx))
     path = f"{run_dir(spark, 'export_edge_results')}/csv"
-    text.write.option("header", True).option("emptyValue", "").option("nullValue", "").csv(path)
-    return spark.read.option("header", True).schema(text.schema).csv(path).select(
+    (text.write.option("header", True).option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema(text.schema).csv(path)).select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in text.columns])
 
 

@@ -50,6 +50,7 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None,
               partition_by: str | None = "upload_id") -> None:
     """CSV with a header, one folder per ``partition_by`` value; ``compression`` gzip or bzip2."""
     w = (df.write.option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("compression", compression or "none"))
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -308,8 +309,9 @@ def read_xlsx(spark: SparkSession, path: str,
 
     parts = _binary(spark, path, ".xlsx").mapInArrow(
         unzip, "path STRING, sheet STRING, shared STRING")
-    parsed = parts.select("path", F.from_xml("sheet", SHEET_SCHEMA).alias("s"),
-                          F.from_xml("shared", SHARED_SCHEMA).alias("ss"))
+    keep_spaces = {"ignoreSurroundingSpaces": "false"}
+    parsed = parts.select("path", F.from_xml("sheet", SHEET_SCHEMA, keep_spaces).alias("s"),
+                          F.from_xml("shared", SHARED_SCHEMA, keep_spaces).alias("ss"))
     cells = parsed.select("path", "ss", F.explode("s.sheetData.row").alias("row")).select(
         "path", "ss", F.col("row._r").alias("r"), F.explode("row.c").alias("c"))
     col_letter = F.regexp_extract(F.col("c._r"), r"^([A-Z]+)", 1)
