@@ -226,6 +226,52 @@ def _unpack(looked: DataFrame) -> DataFrame:
                          F.col("_best.k").alias("k"), F.col("_best.dist_m").alias("dist_m"))
 
 
+class Network:
+    """The road segments and their candidate grids, built once and reused by every match.
+
+    Segments are written once (a reliable checkpoint); each grid of cell
+    arrays is built the first time a (radius, cell) pair is asked for and
+    written too, so repeated matching over the same network (micro-batches
+    of a stream, regions, retries) neither rebuilds nor re-shuffles it.
+    """
+
+    def __init__(self, edges: DataFrame):
+        self.segs = checkpointed(_segments(edges.select("u", "v", "k", "u_lat", "u_lon",
+                                                        "v_lat", "v_lon")))
+        self._grids: dict[tuple[float, float], tuple[DataFrame, int]] = {}
+
+    def grid(self, r: float, c: float) -> tuple[DataFrame, int]:
+        """Cell arrays for radius ``r`` and cell size ``c``, and the number of (segment, cell) rows."""
+        key = (r, c)
+        if key not in self._grids:
+            cells = _edge_cells(self.segs, r, c)
+            rows = cells.count()
+            arrays = checkpointed(_cell_arrays(cells)) if rows else None
+            self._grids[key] = (arrays, rows)
+        return self._grids[key]
+
+    def arrays(self, r: float, c: float, rows_bound: int) -> DataFrame:
+        """The grid's arrays, marked for broadcast when ``rows_bound`` fits the budget."""
+        arrays, _ = self.grid(r, c)
+        return F.broadcast(arrays) if fits_broadcast(_edge_cells(self.segs, r, c), rows_bound) \
+            else arrays
+
+
+_NETWORKS: dict[int, tuple[DataFrame, Network]] = {}
+
+
+def network_for(edges: DataFrame) -> Network:
+    """The prepared :class:`Network` of an edges DataFrame, built on first use in this process."""
+    hit = _NETWORKS.get(id(edges))
+    if hit is not None and hit[0] is edges:
+        return hit[1]
+    if len(_NETWORKS) > 16:
+        _NETWORKS.clear()
+    net = Network(edges)
+    _NETWORKS[id(edges)] = (edges, net)
+    return net
+
+
 def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                cell_deg: float = DEFAULT_CELL_DEG, growth: int = DEFAULT_GROWTH,
                max_dist_m: float | None = None, near_rounds: int = 2) -> DataFrame:
@@ -238,16 +284,17 @@ def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RA
     over their distinct coordinates (:func:`_far_round`). With
     ``max_dist_m`` a single round with a radius beyond the cut-off decides
     every point, and those farther than the cut-off get NULL edge columns.
-    Without edges every edge column is NULL.
+    Without edges every edge column is NULL. The network's grids are
+    prepared once per edges DataFrame (:func:`network_for`).
     """
-    segs = checkpointed(_segments(edges.select("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon")))
+    net = network_for(edges)
     if max_dist_m is not None:
         r = max_dist_m + 1.0
         c = max(cell_deg, r / METRES_PER_DEGREE)
-        cells = _edge_cells(segs, r, c)
-        arrays = _cell_arrays(cells)
-        arrays = F.broadcast(arrays) if fits_broadcast(cells) else arrays
-        out = _unpack(_lookup(points, arrays, c))
+        arrays, rows = net.grid(r, c)
+        if rows == 0:
+            return _unmatched(points)
+        out = _unpack(_lookup(points, net.arrays(r, c, rows), c))
         near = F.col("dist_m") <= F.lit(max_dist_m)
         return out.select(*points.columns, *[F.when(near, F.col(x)).alias(x)
                                              for x in ("u", "v", "k", "dist_m")])
@@ -255,15 +302,13 @@ def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RA
     # Widening r and the cell together never raises the cells per segment much
     # ((extent + 2r) / cell shrinks), so the first grid, with room for one extra
     # cell per side, bounds every later one.
-    grid_rows = _edge_cells(segs, r, c).count() * 4
+    grid_rows = net.grid(r, c)[1] * 4
     if grid_rows == 0:
         return _unmatched(points)
-    bcast = fits_broadcast(_edge_cells(segs, r, c), grid_rows)
     parts = []
     cur = points
     for _ in range(max(1, near_rounds)):
-        arrays = _cell_arrays(_edge_cells(segs, r, c))
-        looked = checkpointed(_lookup(cur, F.broadcast(arrays) if bcast else arrays, c))
+        looked = checkpointed(_lookup(cur, net.arrays(r, c, grid_rows), c))
         # A winner within the radius (less a millimetre, for the rounding of ties) is exact.
         sure = F.col("_best.dist_m") <= F.lit(r - 0.001)
         parts.append(_unpack(looked.filter(sure)))
@@ -273,7 +318,7 @@ def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RA
             break
         r, c = r * growth, c * growth
     if cur is not None:
-        far = _far_round(cur, segs, r, c, growth, grid_rows)
+        far = _far_round(cur, net.segs, r, c, growth, grid_rows)
         parts.append(cur.join(far, ["latitude", "longitude"]).select(
             *points.columns, "u", "v", "k", "dist_m"))
     out = parts[0]
