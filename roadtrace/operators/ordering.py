@@ -79,3 +79,8 @@ def with_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (df.join(totals, [*keys, "_bk"], "inner")
             .withColumn(out, F.col("_before") + F.col("_inb"))
             .drop("_bk", "_val", "_inb", "_before"))
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 20) -> tuple[DataFrame, int]:
+    """The first ``n`` rows of a result in ``order`` (a top-k, not a full sort) and its row count."""
+    return df.orderBy(*order).limit(n), df.count()

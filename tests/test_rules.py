@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 import numpy as np
 import pytest
@@ -203,3 +202,23 @@ def test_direction_votes_cross_time_buckets(spark):
                                     "longitude double, u long, v long, k int, v_d double")
     got = [r["vote"] for r in E.direction_votes(m).orderBy("timestamp").collect()]
     assert got == [None, "uv"]
+
+
+def test_validate_coordinates_counts_and_strict_mode(spark):
+    from roadtrace.operators import standardize as S
+    rows = [(1, 10.0, 20.0), (1, None, 20.0), (1, float("nan"), 1.0), (1, 95.0, 0.0), (1, 0.0, 0.0),
+            (None, 1.0, 200.0)]
+    pings = spark.createDataFrame(rows, "upload_id long, rawlat double, rawlng double")
+    got = {r["upload_id"]: tuple(r)[1:] for r in S.validate_coordinates(pings).collect()}
+    assert got == {1: (5, 2, 2, 1, 1), None: (1, 0, 0, 1, 0)}
+    with pytest.raises(ValueError):
+        S.validate_coordinates(pings, strict=True)
+    clean = spark.createDataFrame([(1, 1.0, 1.0)], "upload_id long, rawlat double, rawlng double")
+    assert S.validate_coordinates(clean, strict=True).count() == 1
+
+
+def test_preview_is_a_top_k(spark):
+    from roadtrace.operators.ordering import preview
+    df = spark.range(100).withColumnRenamed("id", "x")
+    rows, n = preview(df, ["x"], 3)
+    assert [r["x"] for r in rows.collect()] == [0, 1, 2] and n == 100
