@@ -73,8 +73,12 @@ def _edge_cells(edges: DataFrame, r_m: float, cell_deg: float) -> DataFrame:
     south = F.least("a_lat", "b_lat") - dlat
     north = F.greatest("a_lat", "b_lat") + dlat
     dlon = lon_pad_deg(south, north, r_m)
-    west = F.least("a_lon", "b_lon") - dlon
-    east = F.greatest("a_lon", "b_lon") + dlon
+    # Valid points lie within the world's bounds, so padded boxes are clipped to them; this keeps
+    # the cells of very wide searches (far points) to a handful per segment.
+    west = F.greatest(F.least("a_lon", "b_lon") - dlon, F.lit(-180.0))
+    east = F.least(F.greatest("a_lon", "b_lon") + dlon, F.lit(180.0))
+    south = F.greatest(south, F.lit(-90.0))
+    north = F.least(north, F.lit(90.0))
     return e.select("*", F.explode(cells_of_box(west, south, east, north, cell_deg)).alias("cell"))
 
 
@@ -183,8 +187,8 @@ def _lookup(points: DataFrame, arrays: DataFrame, cell_deg: float) -> DataFrame:
     return j.select(*[p[c] for c in cols], _nearest_in(F.col("cands")).alias("_best"))
 
 
-def _far_round(remaining: DataFrame, segs: DataFrame, r: float, c: float, growth: int,
-               grid_rows: int) -> DataFrame:
+def _far_round(remaining: DataFrame, segs: DataFrame, r: float, c: float,
+               growth: int) -> DataFrame:
     """Match the last, far points exactly in one join over their distinct coordinates.
 
     The distance to one fixed reference segment bounds each point's nearest
@@ -210,7 +214,8 @@ def _far_round(remaining: DataFrame, segs: DataFrame, r: float, c: float, growth
         e = point_cell(F.col("latitude"), F.col("longitude"), c * growth ** j)
         cell = F.when(F.col("cls") == j, e) if cell is None else cell.when(F.col("cls") == j, e)
     pts = pts.withColumn("cell", cell)
-    if fits_broadcast(grids, len(classes) * grid_rows):
+    grids = checkpointed(grids)
+    if fits_broadcast(grids):
         grids = F.broadcast(grids)
     return _best(pts, grids, on=("cls", "cell"))
 
@@ -318,7 +323,7 @@ def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RA
             break
         r, c = r * growth, c * growth
     if cur is not None:
-        far = _far_round(cur, net.segs, r, c, growth, grid_rows)
+        far = _far_round(cur, net.segs, r, c, growth)
         parts.append(cur.join(far, ["latitude", "longitude"]).select(
             *points.columns, "u", "v", "k", "dist_m"))
     out = parts[0]
