@@ -3,7 +3,8 @@
 A byte-level tokenizer splits a text before every single space that stands
 between two other characters, whatever surrounds it. The parts between such
 spaces can therefore be encoded apart and remembered: natural text repeats
-most of them.
+most of them. A part that is one word, or a word and a mark, is even a single
+unit to the tokenizer, which its model takes without the splitting around it.
 """
 
 from __future__ import annotations
@@ -11,26 +12,34 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 
-# A space between two characters that are no white space in any reading of it.
-_ODD_BLANKS = "\u180e\u200b\ufeff"
-_BLANK = rf"\s\x1c-\x1f\x85{_ODD_BLANKS}"
-_INNER_SPACE = re.compile(f"(?<=[^{_BLANK}]) (?=[^{_BLANK}])")
+_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LONGEST_KEPT = 64
+# Marks that form one unit after a word; an apostrophe may belong to what follows.
+_MARKS = ".,;:!?#$%&*+-/<=>@^_`|~()[]{}\"\\"
+_MOST_MARKS = 10_000
+# Byte-level vocabularies write a printable Latin-1 byte as itself and the others as 256, 257, ...
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 
 
 class TokenEncoder:
     """Encodes texts with the tokenizer in ``path`` into ids packed as ``dtype``."""
 
-    def __init__(self, path: str, kept_parts: int = 400_000):
+    def __init__(self, path: str, kept_parts: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._by_words = self._splits_before_spaces()
+        self._model = self._tokenizer.model
+        self._code = "H" if self.dtype.itemsize == 2 else "I"
+        self._newline = self._pack(["\n"])[0]
+        self._marks: dict[str, bytes] = {}
         self._kept_parts = kept_parts
         self._kept: dict[str, bytes] = {}
 
@@ -44,11 +53,54 @@ class TokenEncoder:
                 and not split.get("add_prefix_space") and spec.get("normalizer") is None
                 and not spec.get("truncation") and not spec.get("padding")
                 and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"]
+                                or t["content"].isalpha()
                             for t in spec.get("added_tokens", [])))
 
     def _pack(self, parts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        return [array(self._code, e.ids).tobytes() for e in found]
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word of letters only, or of a space and one."""
+        if word.isascii():  # but for a space in front, letters are written as they are
+            unit = word.replace(" ", "\u0120")
+        else:
+            unit = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array(self._code, [t.id for t in self._model.tokenize(unit)]).tobytes()
+
+    def _keep(self, part: str, ids: bytes) -> bytes:
+        if len(part) <= _LONGEST_KEPT:
+            if len(self._kept) >= self._kept_parts:
+                self._kept.clear()
+            self._kept[part] = ids
+        return ids
+
+    def _part(self, part: str, before: str) -> bytes:
+        """The ids of a part without white space at its ends; ``before`` is the space before it, or nothing.
+
+        Lines, words and the marks after them are units of their own.
+        """
+        if "\n" in part:
+            line, _, rest = part.partition("\n")
+            if line == line.rstrip() and rest == rest.lstrip():
+                return self._part(line, before) + self._newline + self._part(rest, "")
+            return self._pack([before + part])[0]
+        word = part.rstrip(_MARKS)
+        key = word if before else "\n" + word
+        ids = self._kept.get(key) if word else None
+        if ids is None:
+            if not word.isalpha():
+                return self._pack([before + part])[0]
+            ids = self._keep(key, self._word(before + word))
+        if len(word) == len(part):
+            return ids
+        marks = part[len(word):]
+        after = self._marks.get(marks)
+        if after is None:
+            after = self._pack([marks])[0]
+            if len(self._marks) < _MOST_MARKS:
+                self._marks[marks] = after
+        return ids + after
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text as packed little-endian integers."""
@@ -56,24 +108,17 @@ class TokenEncoder:
             return b""
         if not self._by_words:
             return self._pack([text])[0]
-        kept = self._kept
-        parts = text.split(" ")
-        ids = list(map(kept.get, parts[1:]))
-        if None in ids:
-            new = {p for p, i in zip(parts[1:], ids) if i is None}
-            if any(not p or p[0].isspace() or p[-1].isspace() or p[0] in _ODD_BLANKS
-                   or p[-1] in _ODD_BLANKS for p in new):
-                return self._encode_uneven(text)
-            if len(kept) > self._kept_parts:
-                kept.clear()
-                new = set(parts[1:])
-            order = list(new)
-            found = dict(zip(order, self._pack([" " + p for p in order])))
-            ids = [found.get(p) or kept[p] for p in parts[1:]]
-            kept.update((p, i) for p, i in found.items() if len(p) <= _LONGEST_KEPT)
-        first = parts[0]
-        if first and first[-1].isspace() or not first:
+        first, *parts = text.split(" ")
+        ids = list(map(self._kept.get, parts))
+        if not first or first[-1].isspace():
             return self._encode_uneven(text)
+        at = -1
+        for _ in range(ids.count(None)):
+            at = ids.index(None, at + 1)
+            part = parts[at]
+            if not part or part != part.strip():
+                return self._encode_uneven(text)
+            ids[at] = self._keep(part, self._part(part, " "))
         return self._pack([first])[0] + b"".join(ids)
 
     def _encode_uneven(self, text: str) -> bytes:
