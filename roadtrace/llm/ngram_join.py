@@ -36,7 +36,7 @@ SAMPLED = 128
 MARGIN = 0.1
 BUCKET_ROWS = 256
 BLOCK_ROWS = 4096
-BLOCK_GRAMS = 4_000_000
+BLOCK_GRAMS = 1_000_000
 
 _RNG = np.random.default_rng(20240607)
 _FACTOR = _RNG.integers(1 << 31, size=SAMPLED, dtype=np.uint32) * np.uint32(2) + np.uint32(1)

@@ -33,7 +33,7 @@ _UNKNOWN_PENALTY = 10.0
 class PieceEncoder:
     """Pieces and scores of a SentencePiece model file, whose normalization must be the identity."""
 
-    def __init__(self, path: str, kept_words: int = 300_000):
+    def __init__(self, path: str, kept_words: int = 200_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -29,7 +29,7 @@ _BYTE_CHARS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256
 class TokenEncoder:
     """Encodes texts with the tokenizer in ``path`` into ids packed as ``dtype``."""
 
-    def __init__(self, path: str, kept_parts: int = 1_000_000):
+    def __init__(self, path: str, kept_parts: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -47,6 +47,8 @@ _OBFUSCATED = re.compile(r"\b[^\W\d_]+[0-9@$*!|]+[^\W\d_]+\b")
 _PLAIN = str.maketrans("013457@$!|", "oieastasil")
 _PREFIXES = (3, 4, 5, 6, 7)
 _NEAR = 5
+# Terms that a task counts before it hands the counts on.
+_MOST_COUNTED = 200_000
 
 
 def _terms(word: str) -> Iterator[str]:
@@ -60,7 +62,7 @@ def _terms(word: str) -> Iterator[str]:
 class Lexicon:
     """Insults and learned terms, looked up once per distinct word."""
 
-    def __init__(self, learned: Mapping[str, float], kept_words: int = 300_000):
+    def __init__(self, learned: Mapping[str, float], kept_words: int = 150_000):
         self.learned = learned
         self._kept_words = kept_words
         self._kept: dict[str, int] = {}
@@ -108,15 +110,20 @@ class Model(NamedTuple):
 def _learned_terms(rows: DataFrame) -> dict[str, float]:
     """Words and beginnings that stand in toxic rows far more often than in others, with log odds."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(toxic: int, terms: Counter[str]) -> pa.RecordBatch:
+            n = pa.array(list(terms.values()), pa.int64())
+            none = pa.array([0] * len(terms), pa.int64())
+            return pa.record_batch([pa.array(list(terms), pa.string()), *((n, none) if toxic else (none, n))],
+                                   ["term", "toxic", "clean"])
+
         seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(texts(batch.column(0)), batch.column(1).to_pylist()):
                 seen[toxic].update({t for w in set(_WORD.findall(text.lower())) for t in _terms(w)})
-        clean, toxic = seen
-        yield pa.record_batch([pa.array(list(toxic), pa.string()), pa.array(list(toxic.values()), pa.int64()),
-                               pa.array([0] * len(toxic), pa.int64())], ["term", "toxic", "clean"])
-        yield pa.record_batch([pa.array(list(clean), pa.string()), pa.array([0] * len(clean), pa.int64()),
-                               pa.array(list(clean.values()), pa.int64())], ["term", "toxic", "clean"])
+                if len(seen[toxic]) > _MOST_COUNTED:
+                    yield rows(toxic, seen[toxic])
+                    seen[toxic].clear()
+        yield from (rows(toxic, seen[toxic]) for toxic in (0, 1))
 
     totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(totals) < 2:
