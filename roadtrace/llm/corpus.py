@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Shards of an ordered table: their first ids are held by every task, so their number is bounded.
 MAX_SHARDS = 10_000
+# Texts that a worker converts at a time.
+BATCH_ROWS = 1000
 
 
 def texts(column: pa.ChunkedArray | pa.Array) -> Iterator[str]:
@@ -19,12 +21,17 @@ def texts(column: pa.ChunkedArray | pa.Array) -> Iterator[str]:
 
 
 def map_texts(docs: DataFrame, columns: Sequence[str], schema: str,
-              convert: Callable[[pa.RecordBatch], pa.RecordBatch | None]) -> DataFrame:
-    """Apply ``convert`` to Arrow batches of the chosen columns; only these are read."""
+              convert: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """Apply ``convert`` to Arrow batches of the chosen columns; only these are read.
+
+    Batches are cut small, and memory that Arrow keeps for later is given back,
+    since workers live on and share their machine with others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := convert(batch)) is not None:
-                yield out
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                yield convert(batch.slice(at, BATCH_ROWS))
+        pa.default_memory_pool().release_unused()
     return docs.select(*columns).mapInArrow(run, schema)
 
 
