@@ -97,9 +97,11 @@ def parse_pair(text) -> Column:
     """
     pattern = r"^\s*\(\s*([^,()]*?)\s*,\s*([^,()]*?)\s*\)\s*$"
     t = _c(text)
+    items = [F.regexp_extract(t, pattern, i) for i in (1, 2)]
     ok = t.rlike(pattern)
-    first = F.when(ok, text_to_long(F.regexp_extract(t, pattern, 1)))
-    second = F.when(ok, text_to_long(F.regexp_extract(t, pattern, 2)))
+    for item in items:
+        ok = ok & ((item == "None") | text_to_long(item).isNotNull())
+    first, second = (F.when(ok, text_to_long(item)) for item in items)
     return F.struct(first.alias("first"), second.alias("second"))
 
 

@@ -36,7 +36,7 @@ def parse_saved_results(saved: DataFrame) -> DataFrame:
     for c in SAVED_LONG:
         cols[c] = text_to_long(F.col(c)).cast("long")
     for c in SAVED_INT:
-        cols[c] = text_to_long(F.col(c)).cast("int")
+        cols[c] = text_to_long(F.col(c)).try_cast("int")
     for c in SAVED_DOUBLE:
         cols[c] = text_to_double(F.col(c))
     for c in SAVED_BOOL:

@@ -130,20 +130,26 @@ def network_around(edges: DataFrame, centres: DataFrame, dist_m: float = 500.0,
     ``centres`` has ``id, latitude, longitude``. Node cells and the cells a
     centre's circle can reach are equi-joined, so no pair far apart is tested.
     """
-    from .matching import cells_of_box, lon_pad_deg
+    from .matching import cells_of_box, lon_pad_deg, point_cell
     # Degrees of latitude spanned by dist_m, with a 1% margin; the exact test is haversine.
     dlat = 1.01 * dist_m / 1000.0 / (EARTH_RADIUS_KM * 3.141592653589793 / 180.0)
     c = centres.select("id", "latitude", "longitude",
                        (F.lit(dlat)).alias("_dlat"),
                        (lon_pad_deg(F.col("latitude") - dlat, F.col("latitude") + dlat, dist_m)
                         * F.lit(1.01)).alias("_dlon"))
-    c = c.select("id", "latitude", "longitude", F.explode(cells_of_box(
-        F.col("longitude") - F.col("_dlon"), F.col("latitude") - F.col("_dlat"),
-        F.col("longitude") + F.col("_dlon"), F.col("latitude") + F.col("_dlat"),
-        cell_deg)).alias("cell"))
+    around = int(round(360 / cell_deg))
+
+    def wrapped(cell: Column) -> Column:
+        """The cell with its column counted once around the earth, so 180 and -180 degrees meet."""
+        return F.struct(F.pmod(cell["x"], F.lit(around)).alias("x"), cell["y"].alias("y"))
+
+    reached = cells_of_box(
+        F.col("longitude") - F.least("_dlon", F.lit(180.0)), F.col("latitude") - F.col("_dlat"),
+        F.col("longitude") + F.least("_dlon", F.lit(180.0)), F.col("latitude") + F.col("_dlat"), cell_deg)
+    c = c.select("id", "latitude", "longitude",
+                 F.explode(F.array_distinct(F.transform(reached, wrapped))).alias("cell"))
     e = edges.select("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon",
-                     F.struct(F.floor(F.col("u_lon") / cell_deg).cast("long").alias("x"),
-                              F.floor(F.col("u_lat") / cell_deg).cast("long").alias("y")).alias("cell"))
+                     wrapped(point_cell(F.col("u_lat"), F.col("u_lon"), cell_deg)).alias("cell"))
     j = e.join(c, "cell")
     near_u = great_circle_km("latitude", "longitude", "u_lat", "u_lon") * 1000.0 <= dist_m
     near_v = great_circle_km("latitude", "longitude", "v_lat", "v_lon") * 1000.0 <= dist_m

@@ -11,7 +11,6 @@ parameters.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +23,15 @@ from ..sources.tables import read_table
 _CACHE: dict[tuple, DataFrame] = {}
 
 
-def _signature(tables_dir: str) -> tuple:
-    """Names, sizes and modification times of the input folder's entries (local paths)."""
-    if "://" in tables_dir and not tables_dir.startswith("file:"):
-        return (tables_dir,)
-    root = tables_dir.replace("file:", "")
-    try:
-        entries = sorted(os.listdir(root))
-    except OSError:
-        return (tables_dir,)
-    sig = []
-    for name in entries:
-        st = os.stat(os.path.join(root, name))
-        sig.append((name, st.st_size, int(st.st_mtime)))
-    return (os.path.abspath(root), tuple(sig))
+def _signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """Paths, sizes and modification times of all files below the folder, wherever it is stored."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    store = path.getFileSystem(spark._jsc.sc().hadoopConfiguration())
+    files, found = store.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def clear_cache() -> None:
@@ -56,7 +50,7 @@ class Context:
     _sig: tuple = field(default=(), init=False)
 
     def __post_init__(self) -> None:
-        self._sig = _signature(self.tables_dir)
+        self._sig = _signature(self.spark, self.tables_dir)
         # Results are instants rendered and compared in UTC; text times are read as UTC.
         if self.spark.conf.get("spark.sql.session.timeZone") != "UTC":
             self.spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -21,6 +21,7 @@ from xml.sax.saxutils import escape
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -234,12 +235,14 @@ def write_files(df: DataFrame, path: str, fmt: str, split_by: str | None = "uplo
     arrow_schema = to_arrow_schema(df.schema)
     session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     _make_dirs(path)
-    base = path.rstrip("/")
+    base, run = path.rstrip("/"), uuid.uuid4().hex[:12]
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done = []
-        for part in _chunks(batches, split_by):
-            name = f"{base}/part-{uuid.uuid4().hex}{ext}"
+        # Named by partition: a task that runs again replaces its files instead of adding some.
+        task = TaskContext.get().partitionId()
+        for i, part in enumerate(_chunks(batches, split_by)):
+            name = f"{base}/part-{task:05d}-{run}-{i:05d}{ext}"
             data = _feather(part, arrow_schema, session_tz) if fmt == "feather" else encode(part)
             with _open_output(name) as out:
                 out.write(data)

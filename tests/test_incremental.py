@@ -40,9 +40,9 @@ def test_restart_after_partial_write_does_not_double_count(spark):
     one = ctx.points().filter(F.col("upload_id") == first)
     # A stop after the partial statistics were written but before the commit marker:
     partials, speeds = I.upload_partials(one, ctx.edges())
-    partials.write.partitionBy("upload_id").parquet(f"{state}/partials")
-    speeds.write.partitionBy("upload_id").parquet(f"{state}/speeds")
-    I.apply_uploads(spark, state, ctx.points(), ctx.edges())
+    for table, name in ((partials, "partials"), (speeds, "speeds")):
+        table.withColumn("piece", F.lit("batch-7")).write.partitionBy("upload_id", "piece").parquet(f"{state}/{name}")
+    I.apply_uploads(spark, state, ctx.points(), ctx.edges(), batch_label="7")
     fresh = tempfile.mkdtemp(prefix="state-")
     I.apply_uploads(spark, fresh, ctx.points(), ctx.edges())
     assert_same_rows(_table(spark, state), _table(spark, fresh))
@@ -54,3 +54,26 @@ def test_counts_equal_the_batch_run(spark):
     batch = edge_jobs.edge_counts(spark, d).toPandas()
     assert_same_rows(inc, batch)
     assert int(inc["count"].sum()) == Context(spark, d).points().count()
+
+
+def test_an_upload_in_two_batches_keeps_all_its_points(spark):
+    ctx = Context(spark, data_dir("sf0.001"))
+    points = ctx.points()
+    busiest = points.groupBy("upload_id").count().orderBy(F.desc("count"), "upload_id").first()
+    one = points.filter(F.col("upload_id") == busiest["upload_id"])
+    half = F.unix_seconds("timestamp") % 2 == 0
+    for labels in ((None, None), ("0", "1")):
+        state = tempfile.mkdtemp(prefix="state-")
+        for rows, label in ((one.filter(half), labels[0]), (one.filter(~half), labels[1])):
+            assert I.apply_uploads(spark, state, rows, ctx.edges(), batch_label=label) == 1
+            assert I.apply_uploads(spark, state, rows, ctx.edges(), batch_label=label) == 0
+        assert int(_table(spark, state)["count"].sum()) == busiest["count"]
+
+
+def test_an_upload_of_lone_points_has_counts_without_speeds(spark):
+    ctx = Context(spark, data_dir("sf0.001"))
+    lone = ctx.points().dropDuplicates(["traj_id"]).limit(3)
+    state = tempfile.mkdtemp(prefix="state-")
+    I.apply_uploads(spark, state, lone, ctx.edges())
+    table = _table(spark, state)
+    assert int(table["count"].sum()) == 3 and table["q1"].isna().all()

@@ -24,10 +24,10 @@ def trajectory(name: str, gaps: list[int], lat: float = 1.0) -> list[tuple]:
 
 CASES = {
     "a": (trajectory("a", [20] * 15), [7, 7, 2]),
-    "b": (trajectory("b", [60] * 31, lat=-1.0), [3] * 10 + [2]),
-    "c": (trajectory("c", [10] * 36), [13, 13, 11]),
-    "d": (trajectory("d", [1] * 28), [29]),
-    "e": (trajectory("e", [180, 180, 180, 60, 180]), [1, 1, 1, 2, 1]),
+    "b": (trajectory("b", [45] * 20, lat=-1.0), [3] * 7),
+    "c": (trajectory("c", [25] * 22), [5, 5, 5, 5, 3]),
+    "d": (trajectory("d", [4] * 25), [26]),
+    "e": (trajectory("e", [130, 30, 30, 90, 200]), [1, 3, 1, 1]),
     "lone": (trajectory("lone", []), [1]),
 }
 
@@ -67,9 +67,9 @@ def test_empty_input(spark):
     assert T.time_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-# Ten box centres (longitude, latitude): the first four sit apart from the last six.
-CENTRES = [(0.5, 0.5), (1.5, 1.5), (2, 4.5), (3, 9), (7.5, 1.5), (8, 4), (9, 6), (11, 1.5),
-           (11, 3), (11, 6.5)]
+# Ten box centres (longitude, latitude): four in the west, six in the east.
+CENTRES = [(0.7, 1.2), (1.1, 0.4), (1.6, 1.9), (0.9, 2.3), (19.2, 5.1), (20.4, 4.4), (20.9, 6.0), (21.3, 5.2),
+           (19.8, 6.6), (20.1, 3.9)]
 
 
 def test_space_groups_split_ten_centres(spark):
@@ -82,7 +82,7 @@ def test_space_groups_split_ten_centres(spark):
 
 def test_space_groups_fixed_point_and_small_input(spark):
     rows = [(f"t{i}", 0, float(x), float(y)) for i, (x, y) in enumerate(CENTRES)]
-    rows += [("dup", 0, 0.5, 0.5)]
+    rows += [("dup", 0, *CENTRES[0])]
     boxes = spark.createDataFrame(rows, "traj_id string, time_group int, center_lon double, center_lat double")
     res = {r["traj_id"]: r["region"] for r in R.space_groups(boxes, k=3, seed=2).collect()}
     pts = {r[0]: (r[2], r[3]) for r in rows}
@@ -100,6 +100,13 @@ def test_space_groups_fixed_point_and_small_input(spark):
     assert {r["region"] for r in R.space_groups(one, k=4).collect()} == {0}
 
 
+def test_space_groups_with_many_regions(spark):
+    rng = random.Random(8)
+    rows = [(f"t{i}", 0, 10.0 * (i % 50) + rng.random(), rng.random()) for i in range(400)]
+    boxes = spark.createDataFrame(rows, "traj_id string, time_group int, center_lon double, center_lat double")
+    assert {r["region"] for r in R.space_groups(boxes, k=50).collect()} == set(range(50))
+
+
 @pytest.mark.parametrize("k", [1, 2])
 def test_region_boxes_cover_members(spark, k):
     rows = [(f"t{i}", 0, x - 0.1, y - 0.1, x + 0.1, y + 0.1, float(y), float(x))
@@ -110,5 +117,5 @@ def test_region_boxes_cover_members(spark, k):
     rb = R.region_boxes(boxes, groups).collect()
     assert sum(r["groups"] for r in rb) == 10
     if k == 1:
-        assert rb[0]["west"] == pytest.approx(0.4 - 0.0005)
-        assert rb[0]["north"] == pytest.approx(9.1 + 0.0005)
+        assert rb[0]["west"] == pytest.approx(0.6 - 0.0005)
+        assert rb[0]["north"] == pytest.approx(6.7 + 0.0005)
