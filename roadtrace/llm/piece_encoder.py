@@ -15,7 +15,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ _UNKNOWN_PENALTY = 10.0
 class PieceEncoder:
     """Pieces and scores of a SentencePiece model file, whose normalization must be the identity."""
 
-    def __init__(self, path: str, kept_words: int = 200_000):
+    def __init__(self, path: str, kept_words: int = 400_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -42,13 +44,16 @@ class PieceEncoder:
                                          or model.is_unused(i))]
         self.scores = [model.get_score(i) for i in ids]
         self.unknown_id = model.unk_id()
-        # Every prefix of a piece, with the piece's id or -1 where it isn't one itself.
-        self.prefixes: dict[str, int] = {}
+        # Pieces by their characters, one after the other; "" leads to the piece that ends there.
+        self.pieces: dict = {}
+        # Neighbours within pieces: between any others, every path has a boundary.
+        self.pairs: set[str] = set()
         for i in usable:
-            piece = model.id_to_piece(i)
-            for end in range(1, len(piece)):
-                self.prefixes.setdefault(piece[:end], -1)
-            self.prefixes[piece] = i
+            piece, node = model.id_to_piece(i), self.pieces
+            for char in piece:
+                node = node.setdefault(char, {})
+            node[""] = i
+            self.pairs.update(map("".join, zip(piece, piece[1:])))
         self.longest = max(len(model.id_to_piece(i)) for i in usable)
         self.by_words = not any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in usable)
         self.unknown_score = min(self.scores[i] for i in usable) - _UNKNOWN_PENALTY
@@ -61,26 +66,33 @@ class PieceEncoder:
 
     def search(self, text: str) -> Iterator[list[int]]:
         """Ids of the best path through ``text`` in final runs; of equal paths the one with the longer last piece."""
-        prefixes, scores = self.prefixes, self.scores
-        best: dict[int, float] = {0: 0.0}
-        back: dict[int, tuple[int, int]] = {}
+        pieces, scores, longest, unreached = self.pieces, self.scores, self.longest, float("-inf")
+        # Best scores of this position and the next ones, and the last step to each position since ``done``:
+        # the piece, shifted, with its length.
+        best = [0.0] + [unreached] * longest
+        back: dict[int, int] = {}
         done = 0
         for at in range(len(text)):
-            here = best.pop(at)
-            single = False
-            for end in range(at + 1, min(at + self.longest, len(text)) + 1):
-                piece = prefixes.get(text[at:end])
-                if piece is None:
+            here = best.pop(0)
+            best.append(unreached)
+            node, length, single = pieces, 0, False
+            for char in text[at:at + longest]:
+                node = node.get(char)
+                if node is None:
                     break
-                if piece >= 0:
-                    single |= end == at + 1
+                length += 1
+                piece = node.get("")
+                if piece is not None:
+                    single = single or length == 1
                     score = here + scores[piece]
-                    if end not in best or score > best[end]:
-                        best[end], back[end] = score, (at, piece)
-            if not single and (at + 1 not in best or here + self.unknown_score > best[at + 1]):
-                best[at + 1], back[at + 1] = here + self.unknown_score, (at, -1)
-            if at + 1 - done >= 4 * self.longest:
-                met = self._meeting(best, back, done)
+                    if score > best[length - 1]:
+                        best[length - 1] = score
+                        back[at + length] = piece << 8 | length
+            if not single and here + self.unknown_score > best[0]:
+                best[0] = here + self.unknown_score
+                back[at + 1] = -1 << 8 | 1
+            if at + 1 - done >= 4 * longest:
+                met = self._meeting([at + 1 + i for i, score in enumerate(best) if score > unreached], back, done)
                 if met > done:
                     yield self._path(text, back, done, met)
                     back = {end: step for end, step in back.items() if end > met}
@@ -89,32 +101,36 @@ class PieceEncoder:
             yield self._path(text, back, done, len(text))
 
     @staticmethod
-    def _meeting(best: dict[int, float], back: dict[int, tuple[int, int]], done: int) -> int:
+    def _meeting(reached: list[int], back: dict[int, int], done: int) -> int:
         """The last boundary that the paths of all open positions share."""
-        open_ = set(best)
+        open_ = set(reached)
         while len(open_) > 1:
             last = max(open_)
             open_.remove(last)
-            open_.add(back[last][0] if last > done else done)
+            open_.add(last - (back[last] & 255) if last > done else done)
         return open_.pop()
 
-    def _path(self, text: str, back: dict[int, tuple[int, int]], start: int, end: int) -> list[int]:
+    def _path(self, text: str, back: dict[int, int], start: int, end: int) -> list[int]:
         out: list[int] = []
         while end > start:
-            before, piece = back[end]
+            piece, length = back[end] >> 8, back[end] & 255
             if piece >= 0:
                 out.append(piece)
             elif self.byte_ids:
-                out += [self.byte_ids[b] for b in reversed(text[before:end].encode("utf-8", "replace"))]
+                out += [self.byte_ids[b] for b in reversed(text[end - length:end].encode("utf-8", "replace"))]
             else:
                 out.append(self.unknown_id)
-            end = before
+            end -= length
         return out[::-1]
 
     def _ids(self, segment: str) -> bytes:
         found = self._kept.get(segment)
         if found is None:
-            found = b"".join(np.array(run, "<i4").tobytes() for run in self.search(segment))
+            cuts = [i for i, pair in enumerate(map(add, segment, segment[1:]), 1) if pair not in self.pairs]
+            if cuts:
+                found = b"".join([self._ids(segment[i:j]) for i, j in zip([0, *cuts], [*cuts, len(segment)])])
+            else:
+                found = b"".join([array("i", run).tobytes() for run in self.search(segment)])
             if len(segment) <= _LONGEST_KEPT:
                 if len(self._kept) >= self._kept_words:
                     self._kept.clear()

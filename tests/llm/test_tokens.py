@@ -78,11 +78,12 @@ def test_streaming_search_commits_the_path_of_a_full_search():
     text = "unendlichewortketteohneleerzeichen" * 40
     runs = list(coder.search(text))
     assert len(runs) > 5
+    model = sentencepiece.SentencePieceProcessor(model_file=default_model())
     best = [0.0] + [-1e18] * len(text)
     for at in range(len(text)):
         for end in range(at + 1, min(len(text), at + coder.longest) + 1):
-            piece = coder.prefixes.get(text[at:end], -1)
-            if piece >= 0:
+            piece = model.piece_to_id(text[at:end])
+            if piece != model.unk_id():
                 best[end] = max(best[end], best[at] + coder.scores[piece])
     assert sum(coder.scores[i] for run in runs for i in run) == best[-1]
 
