@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small, run_dir, write_table
 from .components import components
-from .corpus import map_texts, texts
+from .corpus import map_batches, map_texts, texts
 
 SAMPLED = 128
 # Sampled similarity may lie this far below the threshold: about three standard errors at 0.8.
@@ -226,7 +226,7 @@ def _near_samples(buckets: DataFrame, least: float) -> DataFrame:
                 yield pa.record_batch([pa.array(ids[root[linked]]), pa.array(ids[linked])], ["a", "b"])
 
     return (buckets.select("part", "id", "side", "sampled").repartition("part")
-            .sortWithinPartitions("part").mapInArrow(compare, "a long, b long").distinct())
+            .sortWithinPartitions("part").transform(map_batches, compare, "a long, b long").distinct())
 
 
 def exact_links(grams: list[np.ndarray], threshold: float, side: np.ndarray
@@ -276,7 +276,7 @@ def _exact(members: DataFrame, threshold: float) -> DataFrame:
                                        pa.array(links[kept])], ["id", "root", "links"])
 
     return (members.select("part", "id", "side", "copies", "grams").repartition("part")
-            .sortWithinPartitions("part").mapInArrow(compare, "id long, root long, links long"))
+            .sortWithinPartitions("part").transform(map_batches, compare, "id long, root long, links long"))
 
 
 def ngram_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.999) -> DataFrame:

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .corpus import map_batches
+
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 # A sequence costs its length and, for its own start and padding mask, as much as this many tokens.
 SEQUENCE_COST = 16
@@ -115,4 +117,4 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
     dealt = lengths.select(F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(groups)).cast("int").alias("group"),
                            "doc_id", size.cast("long").alias("size")).where("size > 0")
     return (dealt.repartitionById(groups, F.col("group")).sortWithinPartitions("group")
-            .mapInArrow(run, ", ".join(f"{n} long" for n in names)))
+            .transform(map_batches, run, ", ".join(f"{n} long" for n in names)))

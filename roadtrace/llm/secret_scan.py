@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .corpus import map_texts, texts
+from .corpus import map_batches, map_texts, texts
 
 # Kinds in the order in which spans that start together are listed.
 STRONG = ("assign", "access", "hex")
@@ -147,6 +147,6 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
             column = batch.schema.get_field_index("text")
             clean = [None if t is None else redact(t) for t in (v.as_py() for v in batch.column(column))]
             yield batch.set_column(column, "text", pa.array(clean, pa.string()))
-    out = docs.mapInArrow(run, docs.schema)
+    out = docs.transform(map_batches, run, docs.schema)
     changed = "n_chars" in docs.columns
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if changed else out

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
-from .corpus import map_texts, shard_bounds, texts
+from .corpus import map_batches, map_texts, shard_bounds, texts
 from .token_encoder import encoder
 
 SHARD_BYTES = 64 << 20
@@ -72,7 +72,7 @@ def _token_counts(encoded: DataFrame, dtype: str) -> dict[int, int]:
                 total[:len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["token", "n"])
-    counts = encoded.select("ids").mapInArrow(count, "token long, n long")
+    counts = encoded.select("ids").transform(map_batches, count, "token long, n long")
     return {r.token: r.n for r in counts.groupBy("token").agg(F.sum("n").alias("n")).collect()}
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small, run_dir, write_table
-from .corpus import map_texts, texts
+from .corpus import map_batches, map_texts, texts
 
 # Labelled rows used for fitting at most, the first by a hash of their id.
 FIT_ROWS = 20_000
@@ -129,7 +129,7 @@ def _learned_terms(rows: DataFrame) -> dict[str, float]:
     if len(totals) < 2:
         return {}
     odds = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("clean") + 0.5) / (totals[0] + 1))
-    found = (rows.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
+    found = (rows.select("text", "toxic").transform(map_batches, count, "term string, toxic long, clean long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
              .where("toxic >= 4").withColumn("odds", odds).where("odds >= 3")
              .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "term").limit(MOST_TERMS))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir, write_table
+from .corpus import map_batches
 from .ngram_join import _by_part
 
 FIT_ROWS = 20_000
@@ -128,7 +129,7 @@ def _reach(index: DataFrame, sample: np.ndarray, books: Codebooks, counts: np.nd
 
     nearest = Window.partitionBy("probe").orderBy("distance", "first")
     found = (index.select("cell", "embedding", "first")
-             .mapInArrow(scan, "probe long, distance double, first long, cell long")
+             .transform(map_batches, scan, "probe long, distance double, first long, cell long")
              .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).collect())
     wanted: dict[int, list[int]] = {}
     for row in found:
@@ -174,8 +175,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
             yield pa.record_batch([pa.array(books.cell(_matrix(batch.column(0)))), *batch.columns],
                                   ["cell", "embedding", "ids", "first"])
 
-    index = write_table(distinct.select("embedding", "ids", "first").mapInArrow(
-        assign, "cell long, embedding array<double>, ids array<long>, first long"), f"{path}/index")
+    index = write_table(distinct.select("embedding", "ids", "first").transform(
+        map_batches, assign, "cell long, embedding array<double>, ids array<long>, first long"), f"{path}/index")
     counts = np.zeros(books.cells, np.int64)
     for row in index.groupBy("cell").count().collect():
         counts[row[0]] = row[1]
@@ -199,8 +200,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
             yield pa.record_batch([pa.array(part, pa.int64()), *(c.take(pa.array(row, pa.int64())) for c in batch.columns)],
                                   ["part", "asked", "embedding"])
 
-    routed = asked.dropDuplicates(["asked"]).select("asked", "embedding").mapInArrow(
-        route, "part long, asked long, embedding array<double>")
+    routed = asked.dropDuplicates(["asked"]).select("asked", "embedding").transform(
+        map_batches, route, "part long, asked long, embedding array<double>")
     block_of = F.pmod(F.xxhash64("first"), F.element_at(F.lit(blocks.tolist()), (F.col("cell") + 1).cast("int")))
     held = index.select((F.col("cell") * 1_000_000 + block_of).alias("part"), F.lit(None).cast("long").alias("asked"),
                         "embedding", "ids", "first")
@@ -225,7 +226,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
 
     together = held.unionByName(routed, allowMissingColumns=True).select("part", "asked", "embedding", "ids", "first")
     found = (together.repartition("part").sortWithinPartitions("part", F.col("asked").asc_nulls_first())
-             .mapInArrow(compare, "asked long, score double, ids array<long>")
+             .transform(map_batches, compare, "asked long, score double, ids array<long>")
              .select("asked", "score", F.explode("ids").alias("vec_id")))
     best = Window.partitionBy("asked").orderBy("score", "vec_id")
     kept = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")

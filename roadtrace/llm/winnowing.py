@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from .corpus import shard_bounds
+from .corpus import map_batches, shard_bounds
 
 K, WINDOW = 16, 32
 _CHUNK = 1 << 18
@@ -88,8 +88,8 @@ def fingerprints(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame
             yield pa.record_batch(
                 [batch.column(0), pa.array([h.astype(np.int64) for h, _ in found], pa.list_(pa.int64())),
                  pa.array([p for _, p in found], pa.list_(pa.int64()))], ["doc_id", "hashes", "positions"])
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, hashes array<long>, positions array<long>")
+    return docs.select("doc_id", "text").transform(
+        map_batches, run, "doc_id long, hashes array<long>, positions array<long>")
 
 
 def compare_with_next(docs: DataFrame, k: int = K, window: int = WINDOW) -> DataFrame:
@@ -157,5 +157,5 @@ def compare_with_next(docs: DataFrame, k: int = K, window: int = WINDOW) -> Data
             yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    return placed.mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+    return placed.transform(map_batches, run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                   "edited_fingerprint string, near_edited double, near_next double")
