@@ -37,6 +37,9 @@ DEFAULT_CELL_DEG = 0.002
 DEFAULT_GROWTH = 8
 # Highest |latitude| used when widening longitude pads, to keep the cosine positive.
 MAX_PAD_LATITUDE = 89.0
+# Nodes that bound the distance of far points, and the cell sizes to choose them by.
+MOST_LANDMARKS = 1000
+LANDMARK_CELLS_DEG = [2.0 ** i for i in range(-8, 5)]
 
 
 def lon_pad_deg(lat_lo: Column, lat_hi: Column, r_m: float) -> Column:
@@ -187,34 +190,52 @@ def _lookup(points: DataFrame, arrays: DataFrame, cell_deg: float) -> DataFrame:
     return j.select(*[p[c] for c in cols], _nearest_in(F.col("cands")).alias("_best"))
 
 
-def _far_round(remaining: DataFrame, segs: DataFrame, r: float, c: float,
-               growth: int) -> DataFrame:
+def _landmarks(segs: DataFrame) -> tuple[list[float], list[float]]:
+    """Latitudes and longitudes of nodes spread over the network, about ``MOST_LANDMARKS`` at most.
+
+    One node stands for each occupied cell of the finest grid that has no more
+    of them, so a few misplaced nodes don't coarsen it.
+    """
+    def cell(size: float) -> list[Column]:
+        return [F.floor(F.col("u_lat") / size), F.floor(F.col("u_lon") / size)]
+    occupied = segs.agg(*[F.approx_count_distinct(F.xxhash64(*cell(s))) for s in LANDMARK_CELLS_DEG]).first()
+    size = next((s for s, n in zip(LANDMARK_CELLS_DEG, occupied) if n <= MOST_LANDMARKS),
+                LANDMARK_CELLS_DEG[-1])
+    rows = segs.groupBy(*cell(size)).agg(F.min(F.struct("u_lat", "u_lon")).alias("n")).select("n.*").collect()
+    return [r.u_lat for r in rows], [r.u_lon for r in rows]
+
+
+def _far_round(remaining: DataFrame, segs: DataFrame, r: float, c: float) -> DataFrame:
     """Match the last, far points exactly in one join over their distinct coordinates.
 
-    The distance to one fixed reference segment bounds each point's nearest
-    distance from above. Coordinates are put in radius classes ``r * growth^j``
-    just above that bound, and each class is joined only to the grid of its
-    own radius, so every coordinate's nearest segment is among its candidates.
+    The distance to the closest landmark (:func:`_landmarks`) bounds each
+    point's nearest distance from above. Coordinates are put in radius classes
+    ``r * 2^j`` just above that bound, and each class is joined only to the
+    grid of its own radius, so every coordinate's nearest segment is among its
+    candidates and segments well beyond it aren't. Only cells that hold a
+    coordinate are kept of the grids.
     Returns ``latitude, longitude, u, v, k, dist_m`` per distinct coordinate.
     """
-    ref = segs.agg(F.min(F.struct("u", "v", "k", "u_lat", "u_lon", "v_lat", "v_lon"))
-                   .alias("e")).first()["e"]
-    bound = segment_distance_m("latitude", "longitude", F.lit(ref["u_lat"]), F.lit(ref["u_lon"]),
-                               F.lit(ref["v_lat"]), F.lit(ref["v_lon"])) + F.lit(1.0)
-    cls = F.greatest(F.lit(0), F.ceil(F.log(float(growth), bound / F.lit(r)))).cast("int")
+    lats, lons = _landmarks(segs)
+    north = F.lit(METRES_PER_DEGREE)
+    east = north * F.cos(F.radians("latitude"))
+    bound = F.array_min(F.zip_with(F.lit(lats), F.lit(lons), lambda lat, lon: F.hypot(
+        (lat - F.col("latitude")) * north, (lon - F.col("longitude")) * east))) + F.lit(1.0)
+    cls = F.greatest(F.lit(0), F.ceil(F.log2(bound / F.lit(r)))).cast("int")
     pts = checkpointed(remaining.select("latitude", "longitude").distinct()
                        .select("latitude", "longitude", cls.alias("cls")))
     classes = sorted(row["cls"] for row in pts.select("cls").distinct().collect())
     grids = None
     for j in classes:
-        g = _edge_cells(segs, r * growth ** j, c * growth ** j).withColumn("cls", F.lit(j))
+        g = _edge_cells(segs, r * 2 ** j, c * 2 ** j).withColumn("cls", F.lit(j))
         grids = g if grids is None else grids.unionByName(g)
     cell = None
     for j in classes:
-        e = point_cell(F.col("latitude"), F.col("longitude"), c * growth ** j)
+        e = point_cell(F.col("latitude"), F.col("longitude"), c * 2 ** j)
         cell = F.when(F.col("cls") == j, e) if cell is None else cell.when(F.col("cls") == j, e)
     pts = pts.withColumn("cell", cell)
-    grids = checkpointed(grids)
+    asked = broadcast_if_small(pts.select("cls", "cell").distinct())
+    grids = checkpointed(grids.join(asked, ["cls", "cell"], "left_semi"))
     if fits_broadcast(grids):
         grids = F.broadcast(grids)
     return _best(pts, grids, on=("cls", "cell"))
@@ -323,7 +344,7 @@ def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RA
             break
         r, c = r * growth, c * growth
     if cur is not None:
-        far = _far_round(cur, net.segs, r, c, growth)
+        far = _far_round(cur, net.segs, r, c)
         parts.append(cur.join(far, ["latitude", "longitude"]).select(
             *points.columns, "u", "v", "k", "dist_m"))
     out = parts[0]

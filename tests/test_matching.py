@@ -70,6 +70,28 @@ def test_grid_matching_equals_brute_force_far_points_included(spark):
         assert r["dist_km"] == pytest.approx(want[4] / 1000, rel=1e-12)
 
 
+def test_far_points_meet_only_segments_around_their_nearest_one(spark, monkeypatch):
+    """A long chain of streets: points 0.5 to 50 km off it match exactly, each against a part of it."""
+    chain = [(i, i + 1, 0, -34.6, -60 + i * 0.02, -34.6 + 0.004 * (i % 2), -60 + (i + 1) * 0.02)
+             for i in range(400)]
+    rnd = random.Random(3)
+    pts = [(-34.6 + rnd.choice((-1, 1)) * 10 ** rnd.uniform(-2.3, -0.35), -60 + rnd.uniform(0, 8))
+           for _ in range(200)]
+    candidates = []
+    best = M._best
+
+    def counted(coords, cells, cell_deg=None, on=("cell",)):
+        candidates.append(coords.join(cells, list(on)).count())
+        return best(coords, cells, cell_deg, on)
+
+    monkeypatch.setattr(M, "_best", counted)
+    points = spark.createDataFrame([(str(i), T0, *p) for i, p in enumerate(pts)], POINT_SCHEMA)
+    got = {r.traj_id: (r.u, r.v, r.k) for r in
+           M.nearest_edge(points, spark.createDataFrame(chain, EDGE_SCHEMA)).collect()}
+    assert got == {str(i): brute_force(p, chain)[1:4] for i, p in enumerate(pts)}
+    assert 0 < sum(candidates) < len(pts) * len(chain) / 4
+
+
 def test_twin_edges_resolve_to_the_smallest_key(spark):
     edges = [(2, 1, 0, 0.0, 0.001, 0.0, 0.0), (1, 2, 0, 0.0, 0.0, 0.0, 0.001), (1, 2, 1, 0.0, 0.0, 0.0, 0.001)]
     rows = [("t", T0, 0.0001, 0.0005)]
