@@ -16,13 +16,14 @@ import io
 import json
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,18 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ROWS_PER_FILE = 200_000
 
 
+# Workbooks count days from 1899-12-30, which is so many days before 1970-01-01.
+WORKBOOK_EPOCH_DAYS = 25_569
+
+
+def _time(text: Column, millis: Callable[[Column], Column]) -> Column:
+    """A timestamp from text in ``TIMESTAMP_FORMAT``, or from a number that ``millis`` turns into
+    milliseconds since 1970 (UTC); NULL for anything else."""
+    number = text.try_cast("double")
+    return F.coalesce(F.timestamp_millis(F.round(millis(number)).try_cast("long")),
+                      F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
+
+
 def _schema(schema: str | T.StructType) -> T.StructType:
     return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
 
@@ -77,7 +90,8 @@ def read_json_columns(spark: SparkSession, path: str,
     """JSON documents keyed by column, then by row label: ``{"col": {"0": v, ...}, ...}``.
 
     Each document is read as one row of maps; the row labels of the first
-    column are exploded and every column looked up by label.
+    column are exploded and every column looked up by label. Times are text or
+    milliseconds since 1970.
     """
     st = _schema(schema)
     as_maps = T.StructType([T.StructField(f.name, T.MapType(T.StringType(), T.StringType()))
@@ -89,7 +103,7 @@ def read_json_columns(spark: SparkSession, path: str,
     for f in st.fields:
         v = F.col(f.name)[F.col("_label")]
         if isinstance(f.dataType, T.TimestampType):
-            v = F.to_timestamp(v, TIMESTAMP_FORMAT)
+            v = _time(v, lambda n: n)
         else:
             v = v.cast(f.dataType)
         cols.append(v.alias(f.name))
@@ -282,7 +296,19 @@ def read_feather(spark: SparkSession, path: str,
 
 SHEET_SCHEMA = ("sheetData STRUCT<row: ARRAY<STRUCT<_r: BIGINT, c: ARRAY<STRUCT<_r: STRING, "
                 "_t: STRING, v: STRING, `is`: STRUCT<t: STRING>>>>>>")
-SHARED_SCHEMA = "si ARRAY<STRUCT<t: STRING>>"
+# A shared string is one text or, if parts of it are formatted, several runs.
+SHARED_SCHEMA = "si ARRAY<STRUCT<t: STRING, r: ARRAY<STRUCT<t: STRING>>>>"
+
+
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    """The file in ``book`` that holds the sheet listed first."""
+    relation = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+    sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
+    wanted = next(sheets).get(relation)
+    targets = {r.get("Id"): r.get("Target")
+               for r in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    target = targets[wanted]
+    return target[1:] if target.startswith("/") else f"xl/{target}"
 
 
 def read_xlsx(spark: SparkSession, path: str,
@@ -291,7 +317,7 @@ def read_xlsx(spark: SparkSession, path: str,
 
     Each workbook is unzipped by the task that loaded it; the sheet and its
     shared strings are parsed with ``from_xml`` and cells matched to header
-    names by column letter.
+    names by column letter. Times are text or date cells, which hold days.
     """
     st = _schema(schema)
 
@@ -301,9 +327,8 @@ def read_xlsx(spark: SparkSession, path: str,
             for p, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 with zipfile.ZipFile(io.BytesIO(blob)) as z:
                     names = z.namelist()
-                    first = sorted(n for n in names if n.startswith("xl/worksheets/sheet"))[0]
                     paths.append(p)
-                    sheets.append(z.read(first).decode("utf-8"))
+                    sheets.append(z.read(_first_sheet(z)).decode("utf-8"))
                     shared.append(z.read("xl/sharedStrings.xml").decode("utf-8")
                                   if "xl/sharedStrings.xml" in names else None)
             yield pa.RecordBatch.from_arrays(
@@ -318,8 +343,9 @@ def read_xlsx(spark: SparkSession, path: str,
     cells = parsed.select("path", "ss", F.explode("s.sheetData.row").alias("row")).select(
         "path", "ss", F.col("row._r").alias("r"), F.explode("row.c").alias("c"))
     col_letter = F.regexp_extract(F.col("c._r"), r"^([A-Z]+)", 1)
+    shared = F.get(F.col("ss.si"), F.when(F.col("c._t") == "s", F.col("c.v")).cast("int"))
     value = (F.when(F.col("c._t") == "inlineStr", F.col("c.is.t"))
-             .when(F.col("c._t") == "s", F.get(F.col("ss.si"), F.col("c.v").cast("int"))["t"])
+             .when(F.col("c._t") == "s", F.coalesce(shared["t"], F.array_join(shared["r"]["t"], "")))
              .otherwise(F.col("c.v")))
     cells = cells.select("path", "r", col_letter.alias("col"), value.alias("value"))
     header = cells.filter(F.col("r") == 1).select("path", "col", F.col("value").alias("name"))
@@ -329,8 +355,8 @@ def read_xlsx(spark: SparkSession, path: str,
     cols = []
     for f in st.fields:
         v = F.col("m")[f.name]
-        v = F.to_timestamp(v, TIMESTAMP_FORMAT) if isinstance(f.dataType, T.TimestampType) \
-            else v.cast(f.dataType)
+        v = _time(v, lambda days: (days - WORKBOOK_EPOCH_DAYS) * 86_400_000) \
+            if isinstance(f.dataType, T.TimestampType) else v.cast(f.dataType)
         cols.append(v.alias(f.name))
     return wide.select(*cols)
 
