@@ -283,6 +283,10 @@ SELECT r.id, r.osm_oneway_direction,
        CASE WHEN f.osmid IS NOT NULL THEN f.inf_oneway ELSE r.inf_oneway_direction END AS inf_oneway_direction
 FROM roads r LEFT JOIN flags f ON f.osmid = r.id"""
 
+PREVIEW_WAY_FLAGS_SQL = f"""WITH {saved_way_flags_sql()}
+SELECT osmid, inf_oneway, count(*) OVER () AS total
+FROM flags WHERE osmid IS NOT NULL ORDER BY osmid LIMIT 5"""
+
 COMPARE_ROADS_SQL = f"""WITH {saved_way_flags_sql()}
 SELECT f.osmid, f.inf_oneway, r.osm_oneway_direction, r.inf_oneway_direction
 FROM flags f LEFT JOIN (SELECT * FROM roads WHERE inf_oneway_direction IS NOT NULL) r ON r.id = f.osmid"""

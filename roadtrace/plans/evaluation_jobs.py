@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import edges as E
 from ..operators import evaluation as V
+from ..operators.ordering import preview
 from ..session import run_dir, write_table
 from .context import Context
 from .edge_jobs import EDGE_METADATA_CTE_SQL
@@ -32,6 +33,13 @@ def update_roads(spark: SparkSession, tables_dir: str, run_id: str = "run-a") ->
     return write_table(updated, f"{run_dir(spark, 'roads')}/roads")
 
 
+def preview_way_flags(spark: SparkSession, tables_dir: str, run_id: str = "run-a", n: int = 5) -> DataFrame:
+    """The first ``n`` way flags of one saved run by ``osmid``, and how many it has in all."""
+    flags = _saved_way_flags(spark, tables_dir, run_id).where("osmid is not null")
+    first, total = preview(flags, ["osmid"], n)
+    return first.select("osmid", "inf_oneway", F.lit(total).cast("long").alias("total"))
+
+
 def compare_roads(spark: SparkSession, tables_dir: str, run_id: str = "run-a") -> DataFrame:
     """Each saved way flag beside the roads row that already has an inferred flag."""
     roads = Context(spark, tables_dir).table("roads")
