@@ -15,6 +15,7 @@ from ..functions.geo import parse_pair, text_to_double, text_to_long
 
 # Road classes compared in the speed-by-class report.
 SPEED_CLASSES = ("primary", "secondary", "tertiary", "residential", "trunk", "motorway")
+KMH_PER_MPH = 1.609344
 SAVED_LONG = ("u", "v", "osmid", "count")
 SAVED_INT = ("k", "inf_speed_limit", "inf_lanes")
 SAVED_DOUBLE = ("inf_exp_speed", "min_s", "max_s", "q1", "q2", "q3")
@@ -178,6 +179,35 @@ def speed_by_highway(parsed: DataFrame, classes=SPEED_CLASSES) -> DataFrame:
         F.abs(F.col("q3") - F.col("q2")).alias("high_spread"))
 
 
+def osm_limit_kmh(maxspeed: Column) -> Column:
+    """An OSM speed limit in km/h: plain digits, or digits and ``mph``; anything else is NULL."""
+    text = F.trim(maxspeed)
+    number = F.regexp_extract(text, r"\A([0-9]+)( mph)?\z", 1).try_cast("double")
+    return F.when(text.endswith("mph"), number * F.lit(KMH_PER_MPH)).otherwise(number)
+
+
+def osm_lane_count(lanes: Column) -> Column:
+    """OSM lanes as a number if they are plain digits (not '2;1')."""
+    return F.regexp_extract(F.trim(lanes), r"\A[0-9]+\z", 0).try_cast("double")
+
+
+def score_limits_and_lanes(parsed: DataFrame) -> DataFrame:
+    """Per run and road class, inferred limits and lanes beside the values OSM has for the same edges.
+
+    Only edges where both values are known are compared; ``limits`` and
+    ``lanes`` say how many those are. Edges without a class form their own row.
+    """
+    osm, inf = osm_limit_kmh(F.col("osm_maxspeed")), F.col("inf_speed_limit")
+    both = osm.isNotNull() & inf.isNotNull()
+    lanes = osm_lane_count(F.col("osm_lanes"))
+    return parsed.groupBy("run_id", "osm_highway").agg(
+        F.count(F.lit(1)).alias("edges"), F.count_if(both).alias("limits"),
+        F.avg(F.when(both, inf)).alias("mean_inf_limit"), F.avg(F.when(both, osm)).alias("mean_osm_limit"),
+        F.avg(F.abs(inf - osm)).alias("mean_limit_error"),
+        F.count_if(lanes.isNotNull() & F.col("inf_lanes").isNotNull()).alias("lanes"),
+        F.count_if(lanes == F.col("inf_lanes")).alias("lanes_agree"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used to test the operators above.
 # ---------------------------------------------------------------------------
@@ -263,6 +293,24 @@ SELECT run_id, u, v, k, osm_highway, inf_speed_limit, osm_maxspeed, q1, q2, q3,
        abs(q1 - q2) AS low_spread, abs(q3 - q2) AS high_spread
 FROM parsed WHERE osm_highway IN ('primary', 'secondary', 'tertiary', 'residential', 'trunk', 'motorway')"""
 
+SCORE_LIMITS_AND_LANES_SQL = f"""WITH {PARSED_SAVED_RESULTS_SQL},
+readable AS (
+  SELECT *, trim(osm_maxspeed) AS ms,
+    CASE WHEN regexp_full_match(trim(osm_lanes), '[0-9]+') THEN trim(osm_lanes)::DOUBLE END AS osm_l
+  FROM parsed
+),
+kmh AS (
+  SELECT *, CASE WHEN regexp_full_match(ms, '[0-9]+') THEN ms::DOUBLE
+                 WHEN regexp_full_match(ms, '[0-9]+ mph') THEN split_part(ms, ' ', 1)::DOUBLE * 1.609344 END AS osm_s
+  FROM readable
+)
+SELECT run_id, osm_highway, count(*) AS edges, count(osm_s + inf_speed_limit) AS limits,
+       avg(inf_speed_limit) FILTER (WHERE osm_s IS NOT NULL) AS mean_inf_limit,
+       avg(osm_s) FILTER (WHERE inf_speed_limit IS NOT NULL) AS mean_osm_limit,
+       avg(abs(osm_s - inf_speed_limit)) AS mean_limit_error,
+       count(osm_l + inf_lanes) AS lanes, count(*) FILTER (WHERE osm_l = inf_lanes) AS lanes_agree
+FROM kmh GROUP BY run_id, osm_highway"""
+
 ROADS_ACCURACY_SQL = """
 SELECT count(*) AS scored,
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE inf_oneway_direction = osm_oneway_direction))::DOUBLE / count(*) END AS accuracy

@@ -91,6 +91,11 @@ def speed_by_highway(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.speed_by_highway(parse_saved_results(spark, tables_dir))
 
 
+def score_limits_and_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved run and road class, inferred speed limits and lanes against OSM's."""
+    return V.score_limits_and_lanes(parse_saved_results(spark, tables_dir))
+
+
 def _fresh_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Context(spark, tables_dir)
     return E.edge_metadata(ctx.matched(), ctx.edges())
