@@ -9,24 +9,19 @@ Everything here is a built-in aggregate with a partial (map-side) step, so a
 hot edge is pre-aggregated before the shuffle. Exact quartiles avoid a
 per-edge value buffer: speeds are first counted per ``(edge, speed)``, the
 needed ranks located by running counts within 1 km/h bins, and only the
-values at those ranks are joined back. The one order-dependent statistic,
-the running quartile estimate, streams through each edge's points sorted on
-disk, keeping three numbers of state.
+values at those ranks are joined back. The one order-dependent statistic is
+the running quartile estimate of :mod:`.running`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.geo import round_half_even
 from .ordering import DEFAULT_BUCKET_SECONDS, with_neighbours
+from .running import EDGE_KEY, QUARTILES, Estimate, running_estimates
 
-EDGE_KEY = ("u", "v", "k")
 # Two points on one edge and trajectory closer in time than this (strictly) cast a vote.
 VOTE_GAP_SECONDS = 120
 # An edge's highest speed is capped at this many km/h.
@@ -41,7 +36,6 @@ SPEED_LIMIT_GAP_KMH = 40.0
 SPEED_LIMIT_STEP_KMH = 10
 # Width of one lane in metres.
 LANE_WIDTH_M = 3.6
-QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _key(prefix: str = "") -> list[Column]:
@@ -140,105 +134,23 @@ def approx_quartiles(values: DataFrame, keys: list[str], value: str,
     return agg.select(*keys, *[F.col("_q")[i].alias(f"q{i + 1}") for i in range(len(probs))])
 
 
-RUNNING_SCHEMA = T.StructType([
-    T.StructField("u", T.LongType()), T.StructField("v", T.LongType()),
-    T.StructField("k", T.IntegerType()),
-    T.StructField("q1", T.DoubleType()), T.StructField("q2", T.DoubleType()),
-    T.StructField("q3", T.DoubleType()),
-])
-
-
-def _quartile_of_four(vals: list[float], p: float) -> float:
-    s = sorted(vals)
-    pos = p * 3
-    lo = int(pos // 1)
-    hi = min(lo + 1, 3)
-    frac = pos - lo
-    return s[lo] + (s[hi] - s[lo]) * frac
-
-
-def _round_even(x: float, digits: int) -> float:
-    """``rint(x * 10^digits) / 10^digits``: Python's ``round`` on a float ties to even."""
-    scale = 10.0 ** digits
-    return round(x * scale) / scale
-
-
 def running_quartiles_fold(speeds) -> tuple:
-    """The running quartile estimate after folding ``speeds`` in order (pure Python helper).
-
-    Speeds 1-3 are stored raw; at the 4th the true quartiles of the four are
-    rounded half-even to integers; each later speed ``s`` moves each quartile
-    ``q`` to ``round2(lo + p * (hi - lo))`` with ``lo, hi = min, max(q, s)``.
-    """
-    state = [None, None, None]
-    first: list[float] = []
+    """The running quartile estimate after folding ``speeds`` in order."""
+    estimate = Estimate()
     for s in speeds:
-        state, first = _fold_step(state, first, float(s))
-    return tuple(state)
-
-
-def _fold_step(state: list, first: list, s: float) -> tuple[list, list]:
-    n = len(first)
-    if n < 3:
-        first = first + [s]
-        state = list(state)
-        state[n] = s
-        return state, first
-    if n == 3:
-        four = first + [s]
-        return [_round_even(_quartile_of_four(four, p), 0) for p in QUARTILES], first + [s]
-    out = []
-    for q, p in zip(state, QUARTILES):
-        lo, hi = (q, s) if q <= s else (s, q)
-        out.append(_round_even(lo + p * (hi - lo), 2))
-    return out, first
-
-
-def _running_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold each edge's speeds in arrival order; edges arrive contiguous and sorted."""
-    cur = None
-    state: list = [None, None, None]
-    first: list = []
-    out = []
-    for pdf in batches:
-        for u, v, k, s in zip(pdf["u"].to_numpy(), pdf["v"].to_numpy(), pdf["k"].to_numpy(),
-                              pdf["speed"].to_numpy()):
-            key = (int(u), int(v), int(k))
-            if key != cur:
-                if cur is not None:
-                    out.append((*cur, *state))
-                cur, state, first = key, [None, None, None], []
-            state, first = _fold_step(state, first, float(s))
-        if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=["u", "v", "k", "q1", "q2", "q3"])
-            out = []
-    if cur is not None:
-        out.append((*cur, *state))
-    if out:
-        yield pd.DataFrame(out, columns=["u", "v", "k", "q1", "q2", "q3"])
+        estimate.add(float(s))
+    return tuple(estimate.q)
 
 
 def running_quartiles(matched: DataFrame, partitions: int | None = None) -> DataFrame:
     """The order-dependent running quartile estimate per edge.
 
     Each edge's non-null speeds are folded in the order ``traj_id, timestamp,
-    latitude, longitude``. The fold cannot be merged, so each edge's points go
-    to one task: they are hash-partitioned by edge, sorted within the
-    partition (an external sort that spills), and streamed through
-    ``mapInPandas`` keeping only three numbers per edge in memory.
-    Edges with points but no speed get NULL quartiles.
+    latitude, longitude``; see :mod:`.running` for how an edge's points are
+    spread over tasks. Edges with points but no speed get NULL quartiles.
     """
-    spark = matched.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    speeds = matched.filter(F.col("speed").isNotNull()).select(
-        "u", "v", "k", "traj_id", "timestamp", "latitude", "longitude", "speed")
-    folded = (speeds.repartition(n, "u", "v", "k")
-              .sortWithinPartitions("u", "v", "k", "traj_id", "timestamp", "latitude",
-                                    "longitude", "speed")
-              .select("u", "v", "k", "speed")
-              .mapInPandas(_running_partition, RUNNING_SCHEMA))
-    keys = matched.select(*EDGE_KEY).distinct()
-    return keys.join(folded, list(EDGE_KEY), "left")
+    folded = running_estimates(matched, partitions)
+    return matched.select(*EDGE_KEY).distinct().join(folded, list(EDGE_KEY), "left")
 
 
 # ---------------------------------------------------------------------------

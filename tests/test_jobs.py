@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,20 @@ def test_export_parses_back_to_the_edge_table(spark):
         assert sample["uv_vu"].startswith("(") and sample["uv_vu"].endswith(")")
 
 
+def test_running_quartiles_of_a_busy_edge_are_split_over_tasks(spark):
+    rng = random.Random(3)
+    rows = [(5 if i < 2900 else i // 3, 1, 0, str(i % 50), dt.datetime(2026, 1, 1) + dt.timedelta(seconds=i), 0.0, 0.0,
+             round(rng.uniform(0, 180), 3)) for i in range(3000)]
+    m = spark.createDataFrame(rows, "u long, v long, k int, traj_id string, timestamp timestamp, "
+                                    "latitude double, longitude double, speed double")
+    want = {}
+    for r in sorted(m.collect(), key=lambda r: (r.u, r.traj_id, r.timestamp)):
+        want.setdefault(r.u, []).append(r.speed)
+    for parts in (1, 7, 300):
+        got = {r.u: (r.q1, r.q2, r.q3) for r in E.running_quartiles(m, parts).collect()}
+        assert got == {u: E.running_quartiles_fold(s) for u, s in want.items()}
+
+
 def test_running_quartiles_equal_a_plain_fold(spark):
     m = Context(spark, data_dir(SMALL)).matched()
     got = {(r["u"], r["v"], r["k"]): (r["q1"], r["q2"], r["q3"])
