@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_dir, write_table
 from .corpus import map_texts, texts
 from .token_encoder import encoder
 
@@ -34,7 +35,9 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     from the next longer one (:func:`totals_at`). An empty table gives no rows.
     """
     counts = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
-    counts = counts.withColumn("stretch", F.expr(f"n_tokens div {STRETCH}"))
+    # Read twice below: written first, so that every text is encoded once.
+    counts = write_table(counts, run_dir(lengths.sparkSession, "length-counts")).withColumn(
+        "stretch", F.expr(f"n_tokens div {STRETCH}"))
     per_stretch = counts.groupBy("stretch").agg(
         F.sum("documents").alias("d"), F.sum(F.col("documents") * F.col("n_tokens")).alias("t"))
     later = Window.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
