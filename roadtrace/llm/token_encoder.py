@@ -41,7 +41,8 @@ class TokenEncoder:
         self._newline = self._pack(["\n"])[0]
         self._marks: dict[str, bytes] = {}
         self._kept_parts = kept_parts
-        self._kept: dict[str, bytes] = {}
+        self._kept: dict[str, bytes] = {}  # parts after a space, with the ids of that space
+        self._starts: dict[str, bytes] = {}  # words at the start of a line
 
     def _splits_before_spaces(self) -> bool:
         """Whether the tokenizer is byte-level with the usual split pattern and nothing around it."""
@@ -68,33 +69,34 @@ class TokenEncoder:
             unit = word.encode().decode("latin-1").translate(_BYTE_CHARS)
         return array(self._code, [t.id for t in self._model.tokenize(unit)]).tobytes()
 
-    def _keep(self, part: str, ids: bytes) -> bytes:
+    def _keep(self, kept: dict[str, bytes], part: str, ids: bytes) -> bytes:
         if len(part) <= _LONGEST_KEPT:
-            if len(self._kept) >= self._kept_parts:
-                self._kept.clear()
-            self._kept[part] = ids
+            if len(kept) >= self._kept_parts:
+                kept.clear()
+            kept[part] = ids
         return ids
 
     def _part(self, part: str, before: str) -> bytes:
-        """The ids of a part without white space at its ends; ``before`` is the space before it, or nothing.
-
-        Lines, words and the marks after them are units of their own.
-        """
-        if "\n" in part:
-            line, _, rest = part.partition("\n")
-            if line == line.rstrip() and rest == rest.lstrip():
-                return self._part(line, before) + self._newline + self._part(rest, "")
-            return self._pack([before + part])[0]
-        word = part.rstrip(_MARKS)
-        key = word if before else "\n" + word
-        ids = self._kept.get(key) if word else None
+        """The ids of a part without white space at its ends; ``before`` is the space before it, or nothing."""
+        if "\n" not in part:
+            return self._line(part, before)
+        line, _, rest = part.partition("\n")
+        if line == line.rstrip() and rest == rest.lstrip():
+            return self._part(line, before) + self._newline + self._part(rest, "")
+        return self._pack([before + part])[0]
+
+    def _line(self, line: str, before: str) -> bytes:
+        """The ids of a part within one line. A word and the marks after it are units of their own."""
+        word = line.rstrip(_MARKS)
+        if not word.isalpha():  # what ends in other marks may form one unit with these
+            return self._pack([before + line])[0]
+        kept = self._kept if before else self._starts
+        ids = kept.get(word)
         if ids is None:
-            if not word.isalpha():
-                return self._pack([before + part])[0]
-            ids = self._keep(key, self._word(before + word))
-        if len(word) == len(part):
+            ids = self._keep(kept, word, self._word(before + word))
+        if len(word) == len(line):
             return ids
-        marks = part[len(word):]
+        marks = line[len(word):]
         after = self._marks.get(marks)
         if after is None:
             after = self._pack([marks])[0]
@@ -118,7 +120,7 @@ class TokenEncoder:
             part = parts[at]
             if not part or part != part.strip():
                 return self._encode_uneven(text)
-            ids[at] = self._keep(part, self._part(part, " "))
+            ids[at] = self._keep(self._kept, part, self._part(part, " "))
         return self._pack([first])[0] + b"".join(ids)
 
     def _encode_uneven(self, text: str) -> bytes:

@@ -29,6 +29,16 @@ def test_encoder_equals_whole_text_encoding(kept):
         assert np.frombuffer(coder.encode(text or ""), coder.dtype).tolist() == plain_ids(text), text
 
 
+@pytest.mark.parametrize("first, second", [
+    ("x one\ntwo", "x one \ntwo"),  # a space before a line break
+    ("the dogs' tail", "the dogs', tail"),  # marks that join the apostrophe
+])
+def test_ids_do_not_depend_on_earlier_texts(first, second):
+    coder = TokenEncoder(default_tokenizer())
+    for text in (first, second):
+        assert np.frombuffer(coder.encode(text), coder.dtype).tolist() == plain_ids(text)
+
+
 @pytest.mark.parametrize("top", [1, 256, 2**16, 2**24, 2**32])
 def test_variable_length_code_restores_ids(top):
     ids = np.random.default_rng(top).integers(0, top, 1003, dtype=np.uint64).astype(np.uint32)
