@@ -80,10 +80,10 @@ class TokenEncoder:
         """The ids of a part without white space at its ends; ``before`` is the space before it, or nothing."""
         if "\n" not in part:
             return self._line(part, before)
-        line, _, rest = part.partition("\n")
-        if line == line.rstrip() and rest == rest.lstrip():
-            return self._part(line, before) + self._newline + self._part(rest, "")
-        return self._pack([before + part])[0]
+        first, *lines = part.split("\n")
+        if first != first.rstrip() or any(not line or line != line.strip() for line in lines):
+            return self._pack([before + part])[0]
+        return self._newline.join([self._line(first, before), *(self._line(line, "") for line in lines)])
 
     def _line(self, line: str, before: str) -> bytes:
         """The ids of a part within one line. A word and the marks after it are units of their own."""

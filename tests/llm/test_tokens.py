@@ -39,6 +39,12 @@ def test_ids_do_not_depend_on_earlier_texts(first, second):
         assert np.frombuffer(coder.encode(text), coder.dtype).tolist() == plain_ids(text)
 
 
+def test_many_lines_without_a_space():
+    coder = TokenEncoder(default_tokenizer())
+    text = "two words\n" + "\n".join(["one"] * 5000)
+    assert np.frombuffer(coder.encode(text), coder.dtype).tolist() == plain_ids(text)
+
+
 @pytest.mark.parametrize("top", [1, 256, 2**16, 2**24, 2**32])
 def test_variable_length_code_restores_ids(top):
     ids = np.random.default_rng(top).integers(0, top, 1003, dtype=np.uint64).astype(np.uint32)
