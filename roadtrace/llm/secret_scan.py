@@ -11,7 +11,8 @@ widened by the scope, in order of position.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,16 +50,23 @@ def strong_spans(text: str) -> list[Span]:
     return found
 
 
-def _near(part: Span, starts: list[int], parts: list[Span], text: str) -> bool:
-    """Whether one of ``parts`` (sorted) lies in the scope of ``part`` without overlapping it."""
-    i = bisect_left(starts, part[0] - SCOPE)
-    while i < len(parts) and parts[i][0] <= part[1] + SCOPE:
-        other = parts[i]
-        between = text[min(part[1], other[1]):max(part[0], other[0])]
-        if (other[1] <= part[0] or part[1] <= other[0]) and "\n\n" not in between:
-            return True
-        i += 1
-    return False
+def _edges(parts: list[Span]) -> tuple[list[int], list[int]]:
+    """The starts and the ends of ``parts``, each in order."""
+    return sorted(p[0] for p in parts), sorted(p[1] for p in parts)
+
+
+def _near(part: Span, edges: tuple[list[int], list[int]], text: str) -> bool:
+    """Whether a part with one of ``edges`` lies in the scope of ``part`` without overlapping it.
+
+    The gap counts, not the length of either; if the closest part on a side is out of scope, all on that side are.
+    """
+    def joined(start: int, end: int) -> bool:
+        return end - start <= SCOPE and "\n\n" not in text[start:end]
+
+    starts, ends = edges
+    before, after = bisect_right(ends, part[0]), bisect_left(starts, part[1])
+    return (before > 0 and joined(ends[before - 1], part[0])
+            or after < len(starts) and joined(part[1], starts[after]))
 
 
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
@@ -71,18 +79,18 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     weak = {"identity": [(*m.span(), "identity") for m in _IDENTITY.finditer(text)],
             "random": [(*m.span(), "random") for m in _RANDOM.finditer(text)]}
     covered = sorted(strong)
+    starts, reach = [c[0] for c in covered], list(accumulate((c[1] for c in covered), max))
     for kind, parts in weak.items():
-        weak[kind] = [p for p in parts if not any(s < p[1] and p[0] < e for s, e, _ in
-                                                  covered[max(0, bisect_left(covered, (p[0],)) - 3):][:8])]
-    names = sorted([*weak["identity"], *(s for s in strong if s[2] == "access")])
-    secrets = sorted([*weak["random"], *(s for s in strong if s[2] != "access")])
+        weak[kind] = [p for p in parts if not (i := bisect_left(starts, p[1])) or reach[i - 1] <= p[0]]
+    names = [*weak["identity"], *(s for s in strong if s[2] == "access")]
+    secrets = [*weak["random"], *(s for s in strong if s[2] != "access")]
     if not names or not secrets:
         return []
-    at_names, at_secrets = [p[0] for p in names], [p[0] for p in secrets]
-    found = [p for p in weak["identity"] if _near(p, at_secrets, secrets, text)]
-    found += [p for p in weak["random"] if _near(p, at_names, names, text)]
+    at_names, at_secrets = _edges(names), _edges(secrets)
+    found = [p for p in weak["identity"] if _near(p, at_secrets, text)]
+    found += [p for p in weak["random"] if _near(p, at_names, text)]
     ends = ((*m.span(), "endpoint") for m in _ENDPOINT.finditer(text))
-    return found + [p for p in ends if _near(p, at_names, names, text) and _near(p, at_secrets, secrets, text)]
+    return found + [p for p in ends if _near(p, at_names, text) and _near(p, at_secrets, text)]
 
 
 def secret_spans(text: str) -> list[Span]:
