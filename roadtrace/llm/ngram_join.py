@@ -32,8 +32,8 @@ from .components import components
 from .corpus import map_batches, map_texts, texts
 
 SAMPLED = 128
-# Sampled similarity may lie this far below the threshold: about three standard errors at 0.8.
-MARGIN = 0.1
+# The part of all permitted misses that may come from comparing samples before full sets.
+SAMPLE_MISSES = 0.1
 BUCKET_ROWS = 256
 BLOCK_ROWS = 4096
 BLOCK_GRAMS = 1_000_000
@@ -91,13 +91,36 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
                      "doc_id long, same long, size int, sampled binary, grams binary", convert)
 
 
+def _agreement(threshold: float) -> np.ndarray:
+    """The probability of each number of agreeing hashes, from 0 to ``SAMPLED``, right at the threshold."""
+    return np.array([math.comb(SAMPLED, k) * threshold ** k * (1 - threshold) ** (SAMPLED - k)
+                     for k in range(SAMPLED + 1)])
+
+
+def least_agreeing(threshold: float, recall: float) -> int:
+    """How many hashes must agree for a pair to be checked on the full sets."""
+    return int(np.searchsorted(np.cumsum(_agreement(threshold)), (1 - recall) * SAMPLE_MISSES, side="right"))
+
+
 def runs_needed(threshold: float, depth: int, recall: float) -> int:
-    """Independent runs until a pair right at the threshold is found with probability ``recall``."""
-    kept, spare = 1.0, 1 / threshold - 1
+    """Runs until a pair right at the threshold is found with probability ``recall``.
+
+    All runs draw from the same hashes, so they are independent only for a given number of agreeing ones. Pairs
+    with too few of these for the full check are lost in every run.
+    """
+    if recall >= 1:
+        raise ValueError("recall must be below 1")
+    least = least_agreeing(threshold, recall)
+    chance = _agreement(threshold)
+    agree = np.arange(least, SAMPLED + 1) / SAMPLED
+    kept, spare = np.ones(len(agree)), 1 / threshold - 1
     for _ in range(depth):
-        lost = 1 - threshold * kept
+        lost = 1 - agree * kept
         kept = 1 - (1 - spare) * lost - spare * lost ** 2
-    return math.ceil(math.log(1 - recall) / math.log(1 - kept))
+    runs = 1
+    while chance[:least].sum() + (chance[least:] * (1 - kept) ** runs).sum() > 1 - recall:
+        runs += 1
+    return runs
 
 
 def chosen_paths(sampled: np.ndarray, runs: int, depth: int, threshold: float
@@ -205,8 +228,8 @@ def _roots(n: int, near: Iterator[tuple[int, np.ndarray]]) -> np.ndarray:
     return root
 
 
-def _near_samples(buckets: DataFrame, least: float) -> DataFrame:
-    """``a, b``: spanning links of the sets in each bucket whose samples agree often enough."""
+def _near_samples(buckets: DataFrame, least: int) -> DataFrame:
+    """``a, b``: spanning links of the sets in each bucket whose samples agree in ``least`` hashes or more."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _by_part(batches):
             ids = group.column("id").to_numpy()
@@ -215,7 +238,7 @@ def _near_samples(buckets: DataFrame, least: float) -> DataFrame:
 
             def near():
                 for i in range(len(ids) - 1):
-                    same = np.count_nonzero(sampled[i + 1:] == sampled[i], axis=1) >= least * SAMPLED
+                    same = np.count_nonzero(sampled[i + 1:] == sampled[i], axis=1) >= least
                     if side[i]:
                         same &= side[i + 1:] != side[i]
                     yield i, np.flatnonzero(same) + i + 1
@@ -301,7 +324,8 @@ def ngram_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: floa
         .select(F.xxhash64("same", "doc_id").alias("id"), "same", "copies", "sampled", "grams"), f"{path}/distinct")
     buckets = _buckets(distinct, threshold, recall)
     sampled = buckets.join(distinct.select("id", "sampled"), "id")
-    near = _near_samples(_in_blocks(sampled, "bucket", F.lit(1), BLOCK_ROWS), threshold - MARGIN)
+    near = _near_samples(_in_blocks(sampled, "bucket", F.lit(1), BLOCK_ROWS),
+                         least_agreeing(threshold, recall))
     groups = write_table(components(near), f"{path}/groups")
     members = distinct.select("id", "copies", "grams").join(broadcast_if_small(groups), "id")
     found = write_table(_exact(_in_blocks(members, "component", F.length("grams") / 4, BLOCK_GRAMS), threshold),
