@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,6 +16,8 @@ from .corpus import map_batches
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 # A sequence costs its length and, for its own start and padding mask, as much as this many tokens.
 SEQUENCE_COST = 16
+# In a sequence of this length attention costs as much as all else (six times a model width of 4,096).
+EVEN_LENGTH = 24_576
 # Documents that one task packs together: enough for nearly full bins, few enough for its memory.
 DOCS_PER_GROUP = 50_000
 
@@ -28,25 +30,41 @@ class Placed(NamedTuple):
     capacity: np.ndarray
 
 
+def sequence_cost(capacity: int) -> float:
+    """What training on one sequence costs, in tokens without attention; attention grows with the square."""
+    return capacity + SEQUENCE_COST + capacity ** 2 / EVEN_LENGTH
+
+
 def best_fit(sizes: np.ndarray, capacities: Sequence[int] = CAPACITIES,
              costs: Mapping[int, float] | None = None) -> Placed:
     """Place pieces of the given sizes, the longest first, each in the fullest bin that takes it.
 
     If none does, a bin opens whose capacity costs least for each token that it
-    can still come to hold: the piece and, as far as they reach, the shorter ones
-    still to be placed. In the end each bin shrinks to the smallest capacity that
+    can be expected to hold: pieces like this one, and in the rest its share of
+    those that are short enough. By default a cost is :func:`sequence_cost`, so
+    long sequences are kept for long pieces. In the end each bin shrinks to the smallest capacity that
     holds its contents.
     """
     capacities = sorted(capacities)
-    costs = costs or {c: c + SEQUENCE_COST for c in capacities}
+    costs = costs or {c: sequence_cost(c) for c in capacities}
     order = np.argsort(-sizes, kind="stable")
     left = int(sizes.sum())
+    rising = sizes[order[::-1]].tolist()
+    total = [0, *np.cumsum(rising).tolist()]
+
+    def held(capacity: int, size: int, pieces: int) -> float:
+        """Expected contents of a bin that opens for a piece of ``size``, the longest of ``pieces`` to be placed."""
+        alike = capacity // size
+        rest = capacity - alike * size
+        short = bisect_right(rising, rest, 0, pieces)
+        return min(alike * size + min(rest, total[short] * alike / (pieces - short)), size + left)
+
     where, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     used: list[int] = []
     opened: list[int] = []
     rooms: list[int] = []  # distinct free sizes in order
     bins: dict[int, list[int]] = {}  # the bins with each
-    for i in order.tolist():
+    for done, i in enumerate(order.tolist()):
         size = int(sizes[i])
         left -= size
         at = bisect_left(rooms, size)
@@ -58,7 +76,7 @@ def best_fit(sizes: np.ndarray, capacities: Sequence[int] = CAPACITIES,
                 rooms.pop(at)
         else:
             fitting = (c for c in capacities if c >= size)
-            room = min(fitting, key=lambda c: (costs[c] / min(c, size + left) if size + left else costs[c], c))
+            room = min(fitting, key=lambda c: (costs[c] / held(c, size, len(sizes) - done) if size else costs[c], c))
             chosen = len(used)
             used.append(0)
             opened.append(room)

@@ -134,6 +134,15 @@ def test_best_fit_uses_gaps_and_shrinks_bins():
     assert placed.capacity.tolist() == [100, 100, 50]
 
 
+def test_long_sequences_are_kept_for_long_pieces():
+    sizes = np.array([8000, 3900, *[500] * 40, *[12] * 60])
+    placed = best_fit(sizes)
+    assert sorted(set(placed.capacity.tolist())) == [512, 4096, 8192]
+    assert (placed.capacity == 8192).sum() == 1
+    alike = best_fit(np.full(1000, 300))  # nothing would fill the gaps of the shortest sequences
+    assert 300_000 / alike.capacity.sum() > 0.85
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(i, n) for i, n in enumerate([0, 1, 700, 8192, 30000, None, *range(1, 3000, 7)])] + [(2, 700)]
     packed = pack_documents(spark.createDataFrame(rows, "doc_id long, n_tokens long"), docs_per_group=100).collect()
