@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_dir, write_table
+from ..session import broadcast_if_small, run_dir, write_table
 from ..sources.tables import read_table
 from . import secret_scan, token_table, toxicity, url_filter, winnowing
 from .ngram_join import ngram_join as join_ngrams
 from .packing import pack_documents
 from .piece_encoder import default_model, encode_pieces
+from .quality_rules import judge_texts
 from .token_counts import length_histogram, token_lengths
 from .token_encoder import default_tokenizer
+from .vector_codes import books_digest, compress_vectors
 from .vector_search import nearest_neighbours
 
 
@@ -68,12 +70,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(lengths)
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word and repetition counts of every text, and whether it passes the quality rules."""
+    return judge_texts(read_table(spark, tables_dir, "documents"), [default_model()]).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "language", F.col("fits")[0].alias("fit"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, with its squared error, its label's total, and a checksum of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, tables_dir, "embeddings"), ("vec_id", "label"))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(books_digest(books)).alias("codebooks_sha256"))
+
+
 # Verdicts that go before the model's: whole domains, and parts of single sites.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))

@@ -57,6 +57,15 @@ class TokenEncoder:
                                 or t["content"].isalpha()
                             for t in spec.get("added_tokens", [])))
 
+    def incomplete_tokens(self) -> np.ndarray:
+        """For every id of a byte-level vocabulary, whether it stands for bytes that form no whole characters."""
+        byte_of = {chr(b): b for b in _PRINTABLE} | {chr(c): b for b, c in _BYTE_CHARS.items()}
+        incomplete = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            if all(c in byte_of for c in token):
+                incomplete[number] = "\ufffd" in bytes(byte_of[c] for c in token).decode(errors="replace")
+        return incomplete
+
     def _pack(self, parts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         return [array(self._code, e.ids).tobytes() for e in found]
