@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import run_dir, write_table
+from ..session import broadcast_if_small, run_dir, write_table
 from .corpus import map_batches
 from .ngram_join import _by_part
 
@@ -149,18 +149,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
     ``score`` is the Euclidean distance of the original vectors; ties go to the
     smaller ``vec_id``, and all candidates return where there are no more than
     ``k``. :func:`usable` says which vectors take part; an empty table gives no
-    rows. Other columns are ignored; a repeated ``vec_id`` is its own neighbour
-    only in other vectors' results.
+    rows. Other columns are ignored. A ``vec_id`` that repeats is found once,
+    by its nearest vector, and never for itself.
 
-    Equal vectors are indexed once, with the ``k + 1`` smallest ids: no result
-    can hold more of them. The codebooks are fitted on ``FIT_ROWS`` vectors at
+    Equal vectors are indexed once, with as many of their smallest ids as a
+    result can hold. The codebooks are fitted on ``FIT_ROWS`` vectors at
     most; every vector is indexed. Large cells are compared in blocks.
     """
     path = run_dir(vectors.sparkSession, "vector-search")
+    asked = write_table(usable(queries).distinct().withColumnRenamed("vec_id", "query_id").withColumn(
+        "asked", F.xxhash64("embedding")), f"{path}/queries")
+    # A query may come upon all vectors of its own id before others: one, unless the id repeats.
+    own_vectors = asked.groupBy("query_id").count().agg(F.max("count")).head()[0] or 1
+    reachable = k + own_vectors
     same = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = write_table(
-        usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-        .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+        usable(vectors).withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= reachable)
+        .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
         .withColumn("first", F.col("ids")[0]), f"{path}/distinct")
     total = distinct.count()
     schema = "query_id long, rank int, vec_id long, score double"
@@ -177,15 +182,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
 
     index = write_table(distinct.select("embedding", "ids", "first").transform(
         map_batches, assign, "cell long, embedding array<double>, ids array<long>, first long"), f"{path}/index")
+    cells = write_table(index.groupBy("cell").agg(F.count("*").alias("rows")), f"{path}/cells")
     counts = np.zeros(books.cells, np.int64)
-    for row in index.groupBy("cell").count().collect():
-        counts[row[0]] = row[1]
-    reach = _reach(index, sample, books, counts, k, recall)
+    for row in cells.collect():
+        counts[row.cell] = row.rows
+    reach = _reach(index, sample, books, counts, reachable, recall)
     blocks = -(-counts // BLOCK_ROWS)
 
-    asked = write_table(usable(queries).withColumnRenamed("vec_id", "query_id").withColumn(
-        "asked", F.xxhash64("embedding")), f"{path}/queries")
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch.column(1))
@@ -202,8 +205,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
 
     routed = asked.dropDuplicates(["asked"]).select("asked", "embedding").transform(
         map_batches, route, "part long, asked long, embedding array<double>")
-    block_of = F.pmod(F.xxhash64("first"), F.element_at(F.lit(blocks.tolist()), (F.col("cell") + 1).cast("int")))
-    held = index.select((F.col("cell") * 1_000_000 + block_of).alias("part"), F.lit(None).cast("long").alias("asked"),
+    large = cells.where(F.col("rows") > BLOCK_ROWS).withColumn("blocks", F.ceil(F.col("rows") / BLOCK_ROWS))
+    block_of = F.pmod(F.xxhash64("first"), F.coalesce("blocks", F.lit(1)))
+    held = index.join(broadcast_if_small(large), "cell", "left").select((F.col("cell") * 1_000_000 + block_of).alias("part"), F.lit(None).cast("long").alias("asked"),
                         "embedding", "ids", "first")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +221,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
             ids = group.column("ids").slice(0, n)
             rows, query, score = [], [], []
             for i, q in enumerate(asked_.slice(n).to_pylist()):
-                near, distance = _closest(points[n + i], points[:n], first, k + 1)
+                near, distance = _closest(points[n + i], points[:n], first, reachable)
                 rows += near.tolist()
                 query += [q] * len(near)
                 score += distance.tolist()
@@ -229,8 +233,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reca
              .transform(map_batches, compare, "asked long, score double, ids array<long>")
              .select("asked", "score", F.explode("ids").alias("vec_id")))
     best = Window.partitionBy("asked").orderBy("score", "vec_id")
-    kept = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
+    kept = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= reachable).drop("rank")
     own = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (asked.select("query_id", "asked").distinct().join(kept, "asked").where("vec_id != query_id")
+    return (asked.select("query_id", "asked").join(kept, "asked").where("vec_id != query_id")
+            .groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
             .withColumn("rank", F.row_number().over(own)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from roadtrace.llm import url_filter
+from roadtrace.llm import url_filter, vector_search
 from roadtrace.llm.vector_search import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int, ids string"
@@ -46,6 +46,16 @@ def test_search_in_few_or_no_vectors(spark):
     assert nearest_neighbours(few.limit(0), few).count() == 0
 
 
+def test_search_with_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 4)  # cells of several blocks
+    rows = [(100, [1.0, i / 64], 0, "") for i in range(20)] + [(200, [1.0, 0.0], 0, "")] * 30 + [
+        (i, [float(i), 5.0], 0, "") for i in range(1, 12)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = [(r.vec_id, round(r.score, 3)) for r in nearest_neighbours(table, table.where("vec_id = 100")).orderBy("rank").collect()]
+    assert len(found) == 10 and len({i for i, _ in found}) == 10
+    assert found[0] == (200, 0.0) and found[1][0] == 1 and 100 not in dict(found)
+
+
 RULES = (("allow", "org/"), ("block", "site.org/es/"))
 
 
