@@ -71,7 +71,7 @@ class PieceEncoder:
         # the piece, shifted, with its length.
         best = [0.0] + [unreached] * longest
         back: dict[int, int] = {}
-        done = 0
+        done, test_at = 0, 4 * longest
         for at in range(len(text)):
             here = best.pop(0)
             best.append(unreached)
@@ -91,12 +91,14 @@ class PieceEncoder:
             if not single and here + self.unknown_score > best[0]:
                 best[0] = here + self.unknown_score
                 back[at + 1] = -1 << 8 | 1
-            if at + 1 - done >= 4 * longest:
+            if at + 1 >= test_at:
                 met = self._meeting([at + 1 + i for i, score in enumerate(best) if score > unreached], back, done)
                 if met > done:
                     yield self._path(text, back, done, met)
                     back = {end: step for end, step in back.items() if end > met}
                     done = met
+                # Paths that haven't met are followed again only once twice as much is open.
+                test_at = done + max(4 * longest, 2 * (at + 1 - done))
         if len(text) > done:
             yield self._path(text, back, done, len(text))
 
