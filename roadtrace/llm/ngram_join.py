@@ -311,11 +311,12 @@ def ngram_join(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: floa
     its own. Copies count as links but are compared once. Null texts count as
     empty, and empty texts as copies of each other. Of rows that repeat a
     doc_id with different texts, each is compared; the row that stands for
-    them has the smallest class and the most links. Other columns are ignored;
+    them has the smallest class and the most links. Rows without a doc_id have
+    no result, and :func:`keep_one` keeps them. Other columns are ignored;
     an empty table gives an empty result.
     """
     path = run_dir(docs.sparkSession, "ngram-join")
-    sets = write_table(_sets(docs, n), f"{path}/sets")
+    sets = write_table(_sets(docs.where("doc_id is not null"), n), f"{path}/sets")
     copies = write_table(sets.groupBy("same", "size").agg(
         F.min("doc_id").alias("id"), F.count_distinct("doc_id").alias("copies")), f"{path}/copies")
     first = copies.where("size > 0").select("same", F.col("id").alias("doc_id"), "copies")

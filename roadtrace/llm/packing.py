@@ -20,6 +20,8 @@ SEQUENCE_COST = 16
 EVEN_LENGTH = 24_576
 # Documents that one task packs together: enough for nearly full bins, few enough for its memory.
 DOCS_PER_GROUP = 50_000
+# Stands for a missing document id while a group is packed.
+_NO_ID = -2**63
 
 
 class Placed(NamedTuple):
@@ -99,7 +101,7 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
     the largest capacity is cut into pieces of that size and a rest. Returns one
     row per piece: ``bin_id``, the bin's ``capacity``, the piece's ``offset`` in
     it, ``doc_id``, and the piece's ``start`` and ``n_tokens`` in the document.
-    Rows that repeat a doc_id are packed each; an empty table gives no rows.
+    Rows that repeat a doc_id, or have none, are packed each; an empty table gives no rows.
 
     Documents are dealt at random to groups that are packed apart; a group loses
     at most a few partly filled bins, whatever the number of documents.
@@ -117,12 +119,12 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
         placed = best_fit(size, capacities)
         return pa.record_batch(
             [pa.array((group << 32) + placed.bin), pa.array(placed.capacity[placed.bin]), pa.array(placed.offset),
-             pa.array(doc_ids[row]), pa.array(start), pa.array(size)], names)
+             pa.array(doc_ids[row], mask=doc_ids[row] == _NO_ID), pa.array(start), pa.array(size)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
-            group, doc_ids, sizes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            group, doc_ids, sizes = (c.to_numpy() for c in batch.columns)
             for g in np.unique(group).tolist():
                 for older in [h for h in held if h != g]:
                     yield pack(*map(np.concatenate, zip(*held.pop(older))), older)
@@ -133,6 +135,6 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
     names = ["bin_id", "capacity", "offset", "doc_id", "start", "n_tokens"]
     size = F.coalesce(F.col("n_tokens"), F.lit(0)) + end_tokens
     dealt = lengths.select(F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(groups)).cast("int").alias("group"),
-                           "doc_id", size.cast("long").alias("size")).where("size > 0")
+                           F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), size.cast("long").alias("size")).where("size > 0")
     return (dealt.repartitionById(groups, F.col("group")).sortWithinPartitions("group")
             .transform(map_batches, run, ", ".join(f"{n} long" for n in names)))
