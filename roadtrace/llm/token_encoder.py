@@ -26,10 +26,34 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 
 
+class Recent(dict):
+    """A dictionary of bounded size that keeps what is in use.
+
+    Full, it starts anew and sets the old entries aside; those asked for again
+    come back, and the others go when it is full the next time.
+    """
+
+    def __init__(self, most: int):
+        self._most = most
+        self._older: dict = {}
+
+    def recall(self, key):
+        """The value of a key that isn't in the current entries, or None."""
+        value = self._older.get(key)
+        return None if value is None else self.keep(key, value)
+
+    def keep(self, key, value):
+        if len(self) >= self._most:
+            self._older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class TokenEncoder:
     """Encodes texts with the tokenizer in ``path`` into ids packed as ``dtype``."""
 
-    def __init__(self, path: str, kept_parts: int = 400_000):
+    def __init__(self, path: str, kept_parts: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -38,11 +62,11 @@ class TokenEncoder:
         self._by_words = self._splits_before_spaces()
         self._model = self._tokenizer.model
         self._code = "H" if self.dtype.itemsize == 2 else "I"
+        self._packed = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._newline = self._pack(["\n"])[0]
         self._marks: dict[str, bytes] = {}
-        self._kept_parts = kept_parts
-        self._kept: dict[str, bytes] = {}  # parts after a space, with the ids of that space
-        self._starts: dict[str, bytes] = {}  # words at the start of a line
+        self._kept = Recent(kept_parts)  # parts after a space, with the ids of that space
+        self._starts = Recent(kept_parts // 8)  # words at the start of a line
 
     def _splits_before_spaces(self) -> bool:
         """Whether the tokenizer is byte-level with the usual split pattern and nothing around it."""
@@ -73,17 +97,10 @@ class TokenEncoder:
     def _word(self, word: str) -> bytes:
         """The ids of a word of letters only, or of a space and one."""
         if word.isascii():  # but for a space in front, letters are written as they are
-            unit = word.replace(" ", "\u0120")
+            unit = word.replace(" ", "\u0120", 1)
         else:
             unit = word.encode().decode("latin-1").translate(_BYTE_CHARS)
-        return array(self._code, [t.id for t in self._model.tokenize(unit)]).tobytes()
-
-    def _keep(self, kept: dict[str, bytes], part: str, ids: bytes) -> bytes:
-        if len(part) <= _LONGEST_KEPT:
-            if len(kept) >= self._kept_parts:
-                kept.clear()
-            kept[part] = ids
-        return ids
+        return b"".join([self._packed[t.id] for t in self._model.tokenize(unit)])
 
     def _part(self, part: str, before: str) -> bytes:
         """The ids of a part without white space at its ends; ``before`` is the space before it, or nothing."""
@@ -97,12 +114,15 @@ class TokenEncoder:
     def _line(self, line: str, before: str) -> bytes:
         """The ids of a part within one line. A word and the marks after it are units of their own."""
         word = line.rstrip(_MARKS)
-        if not word.isalpha():  # what ends in other marks may form one unit with these
-            return self._pack([before + line])[0]
         kept = self._kept if before else self._starts
-        ids = kept.get(word)
+        alone = word.isalpha()
+        if not alone:  # what ends in other marks may form one unit with these
+            word = line
+        ids = kept.get(word) or kept.recall(word)
         if ids is None:
-            ids = self._keep(kept, word, self._word(before + word))
+            ids = self._word(before + word) if alone else self._pack([before + word])[0]
+            if len(word) <= _LONGEST_KEPT:
+                kept.keep(word, ids)
         if len(word) == len(line):
             return ids
         marks = line[len(word):]
@@ -129,8 +149,11 @@ class TokenEncoder:
             part = parts[at]
             if not part or part != part.strip():
                 return self._encode_uneven(text)
-            ids[at] = self._keep(self._kept, part, self._part(part, " "))
-        return self._pack([first])[0] + b"".join(ids)
+            word = part.rstrip(_MARKS)
+            known, after = self._kept.get(word), self._marks.get(part[len(word):])
+            # Marks after a letter or number are a unit of their own.
+            ids[at] = known + after if known and after and word[-1].isalnum() else self._part(part, " ")
+        return self._part(first, "") + b"".join(ids)
 
     def _encode_uneven(self, text: str) -> bytes:
         """Texts with runs of white space: split only at spaces inside running text."""

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,11 +66,10 @@ def _token_counts(encoded: DataFrame, dtype: str) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), dtype))
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[:len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype))
+            if len(found) > len(total):
+                total = np.pad(total, (0, len(found) - len(total)))
+            total[:len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["token", "n"])
     counts = encoded.select("ids").transform(map_batches, count, "token long, n long")
@@ -82,7 +82,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. A
     null or empty text has only the end id, which closes every document unless
     ``end_id`` is None. Rows that repeat a doc_id are all kept, next to each
-    other. An empty table gives an empty one. Each shard is one range of
+    other, and those without one come first. An empty table gives an empty one. Each shard is one range of
     document ids and is written by one task in document order; the ids are
     coded before that shuffle, so it moves about one and a half bytes per
     token and the texts stay where they are.
@@ -109,7 +109,8 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int |
             ids = np.frombuffer(ids.as_py() + end, dtype)
             rows.append((len(ids), *pack(rank[ids])))
         n, control, data = zip(*rows)
-        shard = np.searchsorted(bounds, batch.column(0).to_numpy(), "right").astype(np.int32)
+        place = pc.fill_null(batch.column(0), np.iinfo(np.int64).min).to_numpy()
+        shard = np.searchsorted(bounds, place, "right").astype(np.int32)
         return pa.record_batch(
             [pa.array(shard), batch.column(0), pa.array(n, pa.int64()),
              pa.array(control, pa.binary()), pa.array(data, pa.binary())],

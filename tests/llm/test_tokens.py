@@ -65,6 +65,16 @@ def test_token_table_round_trip(spark, tmp_path):
         start += row.n_tokens
 
 
+def test_rows_without_an_id_are_encoded_and_packed(spark, tmp_path):
+    path = f"file://{tmp_path}/table"
+    docs = odd_docs(spark, [(None, "river stone"), (5, "cloud"), (None, None)])
+    token_table.write_token_table(docs, path, default_tokenizer())
+    read = sorted(token_table.read_token_table(spark, path).collect(), key=lambda r: (r.shard, r.position))
+    assert [(r.doc_id, r.n_tokens) for r in read] == [(None, 1), (None, 3), (5, 2)]
+    packed = pack_documents(token_lengths(docs, default_tokenizer())).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in packed) == [(0, 1), (0, 3), (5, 2)]
+
+
 def test_token_table_of_no_documents(spark, tmp_path):
     path = f"file://{tmp_path}/table"
     token_table.write_token_table(odd_docs(spark, []), path, default_tokenizer())
@@ -104,6 +114,18 @@ def test_streaming_search_commits_the_path_of_a_full_search():
     assert sum(coder.scores[i] for run in runs for i in run) == best[-1]
 
 
+def test_paths_that_never_meet_are_followed_seldom(monkeypatch):
+    followed = []
+    meeting = PieceEncoder._meeting
+    monkeypatch.setattr(PieceEncoder, "_meeting", staticmethod(
+        lambda reached, back, done: followed.append(len(back)) or meeting(reached, back, done)))
+    coder = PieceEncoder(default_model())
+    for length in (5_000, 40_000):
+        followed.clear()
+        assert coder.decode(coder.encode("-" * length)) == "-" * length
+        assert sum(followed) < 4 * length
+
+
 def test_pieces_decode_to_the_text(spark):
     encoded = encode_pieces(odd_docs(spark), default_model())
     assert all(r.restored for r in encoded.collect())
