@@ -27,9 +27,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 ARRIVAL = ("traj_id", "timestamp", "latitude", "longitude", "speed")
 # Below this many different outcomes, plain numbers are faster than arrays.
 FEW_OUTCOMES = 8
-_PART_SCHEMA = ("u long, v long, k int, part int, known int, q array<double>, "
+_PART_SCHEMA = ("u long, v long, k int, part int, turn long, known int, q array<double>, "
                 "head array<double>, starts array<array<double>>, ends array<array<double>>")
-ESTIMATE_SCHEMA = "u long, v long, k int, q1 double, q2 double, q3 double"
+HISTORY_SCHEMA = "u long, v long, k int, turn long, known int, q1 double, q2 double, q3 double"
 
 
 def _round_even(x: float, digits: int) -> float:
@@ -122,51 +122,73 @@ def _frames(rows: Iterator[tuple], schema: str, size: int = 5000) -> Iterator[pd
 
 
 def _fold_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per edge in this partition: its estimate, or for the first edge its outcomes."""
+    """One row per edge and turn in this partition: the estimate after it, or for the first edge the outcomes."""
     part = TaskContext.get().partitionId()
 
     def rows():
-        edge = run = None
+        edge = now = run = None
         for pdf in batches:
-            for u, v, k, speed in zip(*(pdf[c].tolist() for c in (*EDGE_KEY, "speed"))):
-                if (u, v, k) != edge:
+            for u, v, k, turn, speed, known, q in zip(*(pdf[c].tolist() for c in (*EDGE_KEY, "turn", "speed", "known", "q"))):
+                if turn != now or (u, v, k) != edge:
                     if edge is not None:
-                        yield (*edge, part, *run.fields())
-                    run = Outcomes() if edge is None else Estimate()
-                    edge = (u, v, k)
-                run.add(speed)
+                        yield (*edge, part, now, *run.fields())
+                    if (u, v, k) != edge:
+                        run = Outcomes() if edge is None else Estimate()
+                    edge, now = (u, v, k), turn
+                if known:  # an estimate from before comes first
+                    run = Estimate(known, q)
+                else:
+                    run.add(speed)
         if edge is not None:
-            yield (*edge, part, *run.fields())
+            yield (*edge, part, now, *run.fields())
 
     yield from _frames(rows(), _PART_SCHEMA)
 
 
 def _join_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The estimate of each edge from its parts in order."""
+    """The estimate of each edge after each turn from its parts in order."""
     def rows():
-        edge, now = None, Estimate()
+        edge = turn = part = None
+        before, now = Estimate(), Estimate()
         for pdf in batches:
             for r in pdf.itertuples(index=False):
-                if (r.u, r.v, r.k) != edge:
-                    if edge is not None:
-                        yield (*edge, *now.q)
-                    edge, now = (r.u, r.v, r.k), Estimate()
-                now = Estimate(r.known, r.q) if r.known else _after(now, r.head, r.starts, r.ends)
+                same = (r.u, r.v, r.k) == edge
+                if edge is not None and not (same and r.turn == turn):
+                    yield (*edge, turn, now.known, *now.q)
+                if not same:
+                    now = Estimate()
+                if not same or r.part != part:
+                    before = now
+                edge, turn, part = (r.u, r.v, r.k), r.turn, r.part
+                now = Estimate(r.known, r.q) if r.known else _after(before, r.head, r.starts, r.ends)
         if edge is not None:
-            yield (*edge, *now.q)
+            yield (*edge, turn, now.known, *now.q)
 
-    yield from _frames(rows(), ESTIMATE_SCHEMA)
+    yield from _frames(rows(), HISTORY_SCHEMA)
 
 
-def running_estimates(points: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``u, v, k, q1, q2, q3``: the estimate of each edge that has a speed.
+def running_history(points: DataFrame, before: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """``u, v, k, turn, known, q1, q2, q3``: each edge's estimate after every turn that brought it a speed.
 
-    Null speeds are left out, and points that repeat are interchangeable.
+    ``points`` has a ``turn`` from 1, which counts before the other columns of
+    the arrival order. ``before`` (``u, v, k, known, q``) holds estimates to go
+    on from; they return unchanged as turn 0. Null speeds are left out, and
+    points that repeat are interchangeable.
     """
     n = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [*EDGE_KEY, *ARRIVAL]
-    parts = (points.where("speed is not null").select(*order)
-             .repartitionByRange(n, *order).sortWithinPartitions(*order).select(*EDGE_KEY, "speed")
-             .mapInPandas(_fold_parts, _PART_SCHEMA))
-    return (parts.repartition(n, *EDGE_KEY).sortWithinPartitions(*EDGE_KEY, "part")
-            .mapInPandas(_join_parts, ESTIMATE_SCHEMA))
+    order = [*EDGE_KEY, "turn", *ARRIVAL]
+    rows = points.where("speed is not null").select(
+        *order, F.lit(0).alias("known"), F.lit(None).cast("array<double>").alias("q"))
+    if before is not None:
+        rows = rows.unionByName(before.where("known > 0").select(
+            *EDGE_KEY, F.lit(0).cast("long").alias("turn"), "known", "q"), allowMissingColumns=True)
+    parts = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+             .select(*EDGE_KEY, "turn", "speed", "known", "q").mapInPandas(_fold_parts, _PART_SCHEMA))
+    return (parts.repartition(n, *EDGE_KEY).sortWithinPartitions(*EDGE_KEY, "part", "turn")
+            .mapInPandas(_join_parts, HISTORY_SCHEMA))
+
+
+def running_estimates(points: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``u, v, k, q1, q2, q3``: the estimate of each edge that has a speed, over all points at once."""
+    at_once = points.withColumn("turn", F.lit(1).cast("long"))
+    return running_history(at_once, partitions=partitions).drop("turn", "known")

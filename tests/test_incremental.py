@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadtrace.operators import edges as E
+from roadtrace.operators import matching, trajectory
+from roadtrace.operators.running import running_history
 from roadtrace.plans import edge_jobs, incremental_jobs
 from roadtrace.plans.context import Context
 from roadtrace.streaming import incremental as I
@@ -14,8 +21,7 @@ from .conftest import assert_same_rows, data_dir
 
 
 def _table(spark, state):
-    ctx = Context(spark, data_dir("sf0.001"))
-    return I.edge_table(spark, state, ctx.edges()).toPandas().sort_values(["u", "v", "k"]).reset_index(drop=True)
+    return I.edge_table(spark, state).toPandas().sort_values(["u", "v", "k"]).reset_index(drop=True)
 
 
 def test_one_at_a_time_equals_all_at_once_and_replay_is_harmless(spark):
@@ -32,20 +38,88 @@ def test_one_at_a_time_equals_all_at_once_and_replay_is_harmless(spark):
     assert_same_rows(_table(spark, bulk), a)
 
 
-def test_restart_after_partial_write_does_not_double_count(spark):
+def test_a_stop_at_any_write_changes_nothing(spark, monkeypatch):
+    ctx = Context(spark, data_dir("sf0.001"))
+    ids = [r[0] for r in ctx.points().select("upload_id").distinct().orderBy("upload_id").collect()]
+    early, late = (ctx.points().filter(F.col("upload_id").isin(part)) for part in (ids[::2], ids[1::2]))
+    whole, stopped = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="state-")
+    for state in (whole, stopped):
+        I.apply_uploads(spark, state, early, ctx.edges())
+    held = _table(spark, stopped)
+    I.apply_uploads(spark, whole, late, ctx.edges())
+    write, written = DataFrameWriter.parquet, []
+
+    def failing(self, path, *args, **kw):
+        if path.startswith(stopped):
+            written.append(path)
+            if len(written) == stop_at:
+                raise OSError("disk gone")
+        return write(self, path, *args, **kw)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    for stop_at in (1, 2, 3):
+        written.clear()
+        with pytest.raises(OSError):
+            I.apply_uploads(spark, stopped, late, ctx.edges())
+        assert_same_rows(_table(spark, stopped), held)
+    stop_at = 0
+    assert I.apply_uploads(spark, stopped, late, ctx.edges()) == len(ids[1::2])
+    for read in (I.edge_table, I.edge_updates, I.running_stats):
+        assert_same_rows(read(spark, stopped).toPandas(), read(spark, whole).toPandas())
+    assert I.edge_state(spark, whole).count() == _table(spark, whole).shape[0]  # one row per edge
+
+
+def test_updates_by_upload_equal_batch_runs(spark):
     d = data_dir("sf0.001")
     ctx = Context(spark, d)
-    state = tempfile.mkdtemp(prefix="state-")
-    first = ctx.points().select("upload_id").distinct().orderBy("upload_id").first()["upload_id"]
-    one = ctx.points().filter(F.col("upload_id") == first)
-    # A stop after the partial statistics were written but before the commit marker:
-    partials, speeds = I.upload_partials(one, ctx.edges())
-    for table, name in ((partials, "partials"), (speeds, "speeds")):
-        table.withColumn("piece", F.lit("batch-7")).write.partitionBy("upload_id", "piece").parquet(f"{state}/{name}")
-    I.apply_uploads(spark, state, ctx.points(), ctx.edges(), batch_label="7")
-    fresh = tempfile.mkdtemp(prefix="state-")
-    I.apply_uploads(spark, fresh, ctx.points(), ctx.edges())
-    assert_same_rows(_table(spark, state), _table(spark, fresh))
+    updates = incremental_jobs.edge_updates_by_upload(spark, d).toPandas()
+    order = ctx.table("uploads").orderBy("uploaded_at", "upload_id").select("upload_id").toPandas()["upload_id"].tolist()
+    speeds = trajectory.with_point_speed(ctx.points(), keys=I.TRAJ)
+    voted = E.direction_votes(matching.match_points(speeds, ctx.edges()), keys=I.TRAJ).toPandas()
+    voted["turn"] = voted["upload_id"].map(order.index)
+    assert len(updates) == len(voted.drop_duplicates(["upload_id", "u", "v", "k"]))
+    by_edge = dict(tuple(voted.groupby(["u", "v", "k"])))
+    for r in updates.sample(200, random_state=1).itertuples():
+        seen = by_edge[r.u, r.v, r.k]
+        seen = seen[seen["turn"] <= order.index(r.upload_id)]
+        assert r.count == len(seen) and r.new_points == (seen["upload_id"] == r.upload_id).sum()
+        assert (r.uv if r.uv == r.uv else 0, r.vu if r.vu == r.vu else 0) == tuple((seen["vote"] == v).sum() for v in ("uv", "vu"))
+        speed = seen["speed"].dropna()
+        if len(speed):
+            assert abs(r.min_s - speed.min()) < 0.006 and abs(r.max_s - min(speed.max(), 120)) < 0.006
+            assert np.allclose([r.q1, r.q2, r.q3], speed.quantile([0.25, 0.5, 0.75]), atol=0.0101)
+    last = updates.assign(turn=updates["upload_id"].map(order.index)).sort_values("turn").groupby(["u", "v", "k"]).tail(1)
+    table = incremental_jobs.incremental_edge_update(spark, d).toPandas()
+    assert_same_rows(last[list(table.columns)], table)
+
+
+def test_running_estimate_goes_on_from_upload_to_upload(spark):
+    d = data_dir("sf0.001")
+    ctx = Context(spark, d)
+    found = incremental_jobs.edge_stats_incremental_running(spark, d).toPandas()
+    order = ctx.table("uploads").orderBy("uploaded_at", "upload_id").select("upload_id").toPandas()["upload_id"].tolist()
+    matched = matching.match_points(trajectory.with_point_speed(ctx.points(), keys=I.TRAJ), ctx.edges()).toPandas()
+    matched["turn"] = matched["upload_id"].map(order.index)
+    matched = matched.sort_values(["turn", "traj_id", "timestamp", "latitude", "longitude", "speed"])
+    expected = [(*edge, len(rows), *E.running_quartiles_fold(rows["speed"].dropna())) for edge, rows in matched.groupby(["u", "v", "k"])]
+    assert_same_rows(found, pd.DataFrame(expected, columns=list(found.columns)))
+
+
+@pytest.mark.parametrize("cuts", [(), (1,), (2, 3), (4,), (1, 2, 3, 4, 5)])
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_estimate_does_not_depend_on_how_speeds_are_split(spark, cuts, partitions):
+    speeds = [10.0, 20.0, 30.0, 40.0, 50.0, 10.0]
+    before = None
+    for start, end in zip((0, *cuts), (*cuts, len(speeds))):
+        rows = [(1, 2, 0, 1, "t", i, 0.0, 0.0, speeds[i]) for i in range(start, end)] + [(0, 0, 0, 1, "t", start, 0.0, 0.0, 5.0)]
+        points = spark.createDataFrame(rows, "u long, v long, k int, turn long, traj_id string, timestamp int, "
+                                             "latitude double, longitude double, speed double")
+        now = {r.turn: r for r in running_history(points, before, partitions).where("u = 1").collect()}
+        assert before is None or now[0].known == min(start, 4)
+        last = now[max(now)]
+        before = spark.createDataFrame([(1, 2, 0, last.known, [last.q1, last.q2, last.q3])],
+                                       "u long, v long, k int, known int, q array<double>")
+    assert (last.q1, last.q2, last.q3) == (14, 23.75, 36.62)
 
 
 def test_counts_equal_the_batch_run(spark):
