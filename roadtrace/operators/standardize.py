@@ -54,6 +54,15 @@ def _coordinate_state(lat: Column, lon: Column) -> Column:
     return F.when(missing, F.lit("missing")).when(out, F.lit("out_of_range")).otherwise(F.lit("valid"))
 
 
+def rejection_reason(traj_id: str, timestamp: str, latitude: str, longitude: str) -> Column:
+    """Why a row with these standard columns is rejected; NULL if it isn't."""
+    coord = _coordinate_state(F.col(latitude), F.col(longitude))
+    return (F.when(F.col(traj_id).isNull(), F.lit("missing_id"))
+            .when(F.col(timestamp).isNull(), F.lit("missing_time"))
+            .when(coord == "missing", F.lit("missing_coordinate"))
+            .when(coord == "out_of_range", F.lit("out_of_range")))
+
+
 def validate_coordinates(pings: DataFrame, lat_col: str = "rawlat", lon_col: str = "rawlng",
                          strict: bool = False) -> DataFrame:
     """Per upload: rows, valid, missing (null or NaN), out-of-range and exact-zero counts.
@@ -147,13 +156,9 @@ def stage_uploads(pings: DataFrame, uploads: DataFrame, time_unit: str = "second
         *[F.col(c) for c in pings.columns], "ok",
         traj.alias("_traj_id"), ts.alias("_timestamp"), lat.alias("_latitude"),
         lon.alias("_longitude"))
-    coord = _coordinate_state(F.col("_latitude"), F.col("_longitude"))
     reason = (F.when(F.col("ok").isNull(), F.lit("unknown_upload"))
               .when(~F.col("ok"), F.lit("missing_columns"))
-              .when(F.col("_traj_id").isNull(), F.lit("missing_id"))
-              .when(F.col("_timestamp").isNull(), F.lit("missing_time"))
-              .when(coord == "missing", F.lit("missing_coordinate"))
-              .when(coord == "out_of_range", F.lit("out_of_range")))
+              .otherwise(rejection_reason("_traj_id", "_timestamp", "_latitude", "_longitude")))
     return staged.withColumn("reason", reason).drop("ok").withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
 

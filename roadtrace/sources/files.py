@@ -17,7 +17,6 @@ import json
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -27,11 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .decoders import OPENERS
+
 POINT_SCHEMA = "traj_id STRING, timestamp TIMESTAMP, latitude DOUBLE, longitude DOUBLE, upload_id BIGINT"
 # Timestamps as text keep microseconds and the UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Rows per file written by the executor-side writers.
 ROWS_PER_FILE = 200_000
+# Bytes of files that Spark hands to a worker at a time (one file at least), unless the session sets another limit.
+BATCH_BYTES = 32 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 # Workbooks count days from 1899-12-30, which is so many days before 1970-01-01.
@@ -89,25 +93,10 @@ def read_json_columns(spark: SparkSession, path: str,
                       schema: str | T.StructType = POINT_SCHEMA) -> DataFrame:
     """JSON documents keyed by column, then by row label: ``{"col": {"0": v, ...}, ...}``.
 
-    Each document is read as one row of maps; the row labels of the first
-    column are exploded and every column looked up by label. Times are text or
-    milliseconds since 1970.
+    Each document is transposed by the task that loaded it, in time
+    proportional to its size. Times are text or milliseconds since 1970.
     """
-    st = _schema(schema)
-    as_maps = T.StructType([T.StructField(f.name, T.MapType(T.StringType(), T.StringType()))
-                            for f in st.fields])
-    raw = spark.read.schema(as_maps).option("multiLine", True).json(path)
-    first = st.fields[0].name
-    rows = raw.select("*", F.explode(F.map_keys(F.col(first))).alias("_label"))
-    cols = []
-    for f in st.fields:
-        v = F.col(f.name)[F.col("_label")]
-        if isinstance(f.dataType, T.TimestampType):
-            v = _time(v, lambda n: n)
-        else:
-            v = v.cast(f.dataType)
-        cols.append(v.alias(f.name))
-    return rows.select(*cols)
+    return _typed(_decoded(spark, path, ".json", "json", schema), schema, lambda millis: millis)
 
 
 # ---------------------------------------------------------------------------
@@ -127,11 +116,24 @@ def _make_dirs(uri: str) -> None:
 
 
 def _chunks(batches: Iterator[pd.DataFrame], key: str | None) -> Iterator[pd.DataFrame]:
+    """Rows of one key at a time, at most ``ROWS_PER_FILE``, from frames sorted by it.
+
+    The cuts depend on the rows alone, not on how they are dealt to frames.
+    """
+    held: list[pd.DataFrame] = []
     for pdf in batches:
-        groups = pdf.groupby(key, dropna=False, sort=False) if key else [(None, pdf)]
-        for _, part in groups:
-            for start in range(0, len(part), ROWS_PER_FILE):
-                yield part.iloc[start:start + ROWS_PER_FILE]
+        for _, part in pdf.groupby(key, dropna=False, sort=False) if key else [(None, pdf)]:
+            if held and key and not held[0][key].iloc[:1].reset_index(drop=True).equals(part[key].iloc[:1].reset_index(drop=True)):
+                yield pd.concat(held)
+                held = []
+            while sum(map(len, held)) + len(part) >= ROWS_PER_FILE:
+                room = ROWS_PER_FILE - sum(map(len, held))
+                yield pd.concat([*held, part.iloc[:room]])
+                held, part = [], part.iloc[room:]
+            if len(part):
+                held.append(part)
+    if held:
+        yield pd.concat(held)
 
 
 def _records_json(pdf: pd.DataFrame) -> bytes:
@@ -235,8 +237,8 @@ WRITERS = {
 def write_files(df: DataFrame, path: str, fmt: str, split_by: str | None = "upload_id") -> DataFrame:
     """Write ``df`` as files of format ``fmt`` under ``path`` from the executors.
 
-    Rows are partitioned by ``split_by`` so each file holds one upload (and at
-    most :data:`ROWS_PER_FILE` rows). Returns one row per file written:
+    Rows are partitioned by ``split_by``: each upload has one file, or one for
+    every :data:`ROWS_PER_FILE` rows. Returns one row per file written:
     ``file``, ``rows``; the write runs when that result is evaluated.
     """
     encode, ext = WRITERS[fmt]
@@ -253,7 +255,7 @@ def write_files(df: DataFrame, path: str, fmt: str, split_by: str | None = "uplo
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done = []
-        # Named by partition: a task that runs again replaces its files instead of adding some.
+        # Named by partition and cut by rows alone: a task that runs again replaces all its files.
         task = TaskContext.get().partitionId()
         for i, part in enumerate(_chunks(batches, split_by)):
             name = f"{base}/part-{task:05d}-{run}-{i:05d}{ext}"
@@ -263,7 +265,7 @@ def write_files(df: DataFrame, path: str, fmt: str, split_by: str | None = "uplo
             done.append((name, len(part)))
         yield pd.DataFrame(done, columns=["file", "rows"])
 
-    src = df.repartition(split_by) if split_by else df
+    src = df.repartition(split_by).sortWithinPartitions(split_by) if split_by else df
     return src.mapInPandas(write, "file STRING, rows BIGINT")
 
 
@@ -271,11 +273,43 @@ def write_files(df: DataFrame, path: str, fmt: str, split_by: str | None = "uplo
 # Executor-side readers
 # ---------------------------------------------------------------------------
 
-def _binary(spark: SparkSession, path: str, ext: str) -> DataFrame:
+def binary_files(spark: SparkSession, path: str, ext: str = "") -> DataFrame:
+    """``path, content`` of the files below a folder whose names end in ``ext``."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", f"*{ext}")
             .option("recursiveFileLookup", True).load(path).select("path", "content"))
 
 
+def decode_files(files: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                 schema: str | T.StructType) -> DataFrame:
+    """``files.mapInArrow`` with a few files in memory at a time, however many a task reads."""
+    conf = files.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return files.mapInArrow(run, schema)
+
+
+def _decoded(spark: SparkSession, path: str, ext: str, fmt: str, schema: str | T.StructType) -> DataFrame:
+    """The columns of ``schema`` as text from every file of format ``fmt``; NULL where a file lacks one."""
+    names = [f.name for f in _schema(schema).fields]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column("content"):
+                opened = OPENERS[fmt](content.as_py())
+                for table in opened.read([n for n in names if n in opened.names]):
+                    for part in table.to_batches():
+                        yield pa.record_batch([part.column(n) if n in part.schema.names else pa.nulls(len(part), pa.string())
+                                               for n in names], names)
+
+    return decode_files(binary_files(spark, path, ext), decode, ", ".join(f"`{n}` STRING" for n in names))
+
+
+def _typed(texts: DataFrame, schema: str | T.StructType, millis: Callable[[Column], Column]) -> DataFrame:
+    return texts.select(*(
+        (_time(F.col(f.name), millis) if isinstance(f.dataType, T.TimestampType) else F.col(f.name).cast(f.dataType))
+        .alias(f.name) for f in _schema(schema).fields))
+
+
 def read_feather(spark: SparkSession, path: str,
                  schema: str | T.StructType = POINT_SCHEMA) -> DataFrame:
     """A directory of Feather files, each decoded by the task that loaded it."""
@@ -291,74 +325,18 @@ def read_feather(spark: SparkSession, path: str,
                 table = feather.read_table(io.BytesIO(blob)).select(names).cast(target)
                 yield from table.to_batches()
 
-    return _binary(spark, path, ".feather").mapInArrow(decode, st)
-
-
-SHEET_SCHEMA = ("sheetData STRUCT<row: ARRAY<STRUCT<_r: BIGINT, c: ARRAY<STRUCT<_r: STRING, "
-                "_t: STRING, v: STRING, `is`: STRUCT<t: STRING>>>>>>")
-# A shared string is one text or, if parts of it are formatted, several runs.
-SHARED_SCHEMA = "si ARRAY<STRUCT<t: STRING, r: ARRAY<STRUCT<t: STRING>>>>"
-
-
-def _first_sheet(book: zipfile.ZipFile) -> str:
-    """The file in ``book`` that holds the sheet listed first."""
-    relation = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-    sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
-    wanted = next(sheets).get(relation)
-    targets = {r.get("Id"): r.get("Target")
-               for r in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
-    target = targets[wanted]
-    return target[1:] if target.startswith("/") else f"xl/{target}"
+    return decode_files(binary_files(spark, path, ".feather"), decode, st)
 
 
 def read_xlsx(spark: SparkSession, path: str,
               schema: str | T.StructType = POINT_SCHEMA) -> DataFrame:
     """A directory of workbooks; the first sheet of each, with a header row naming the columns.
 
-    Each workbook is unzipped by the task that loaded it; the sheet and its
-    shared strings are parsed with ``from_xml`` and cells matched to header
-    names by column letter. Times are text or date cells, which hold days.
+    Rows are handed out while a sheet is parsed, so memory doesn't grow with
+    it. Times are text or date cells, which hold days.
     """
-    st = _schema(schema)
-
-    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths, sheets, shared = [], [], []
-            for p, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                with zipfile.ZipFile(io.BytesIO(blob)) as z:
-                    names = z.namelist()
-                    paths.append(p)
-                    sheets.append(z.read(_first_sheet(z)).decode("utf-8"))
-                    shared.append(z.read("xl/sharedStrings.xml").decode("utf-8")
-                                  if "xl/sharedStrings.xml" in names else None)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(paths), pa.array(sheets), pa.array(shared, pa.string())],
-                names=["path", "sheet", "shared"])
-
-    parts = _binary(spark, path, ".xlsx").mapInArrow(
-        unzip, "path STRING, sheet STRING, shared STRING")
-    keep_spaces = {"ignoreSurroundingSpaces": "false"}
-    parsed = parts.select("path", F.from_xml("sheet", SHEET_SCHEMA, keep_spaces).alias("s"),
-                          F.from_xml("shared", SHARED_SCHEMA, keep_spaces).alias("ss"))
-    cells = parsed.select("path", "ss", F.explode("s.sheetData.row").alias("row")).select(
-        "path", "ss", F.col("row._r").alias("r"), F.explode("row.c").alias("c"))
-    col_letter = F.regexp_extract(F.col("c._r"), r"^([A-Z]+)", 1)
-    shared = F.get(F.col("ss.si"), F.when(F.col("c._t") == "s", F.col("c.v")).cast("int"))
-    value = (F.when(F.col("c._t") == "inlineStr", F.col("c.is.t"))
-             .when(F.col("c._t") == "s", F.coalesce(shared["t"], F.array_join(shared["r"]["t"], "")))
-             .otherwise(F.col("c.v")))
-    cells = cells.select("path", "r", col_letter.alias("col"), value.alias("value"))
-    header = cells.filter(F.col("r") == 1).select("path", "col", F.col("value").alias("name"))
-    body = cells.filter(F.col("r") > 1).join(header, ["path", "col"])
-    wide = body.groupBy("path", "r").agg(F.map_from_entries(F.collect_list(
-        F.struct("name", "value"))).alias("m"))
-    cols = []
-    for f in st.fields:
-        v = F.col("m")[f.name]
-        v = _time(v, lambda days: (days - WORKBOOK_EPOCH_DAYS) * 86_400_000) \
-            if isinstance(f.dataType, T.TimestampType) else v.cast(f.dataType)
-        cols.append(v.alias(f.name))
-    return wide.select(*cols)
+    return _typed(_decoded(spark, path, ".xlsx", "xlsx", schema), schema,
+                  lambda days: (days - WORKBOOK_EPOCH_DAYS) * 86_400_000)
 
 
 # ---------------------------------------------------------------------------
