@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import (EARTH_RADIUS_KM, elapsed_seconds, great_circle_km, planar_degrees,
                              round_half_even)
-from .ordering import DEFAULT_BUCKET_SECONDS, with_neighbours, with_running_sum
+from .ordering import DEFAULT_BUCKET_SECONDS, with_neighbours
+from .time_runs import run_starts
 
 POINT_ORDER = ("timestamp", "latitude", "longitude")
 POINT_COLUMNS = ("traj_id", "timestamp", "latitude", "longitude")
@@ -129,40 +130,15 @@ def time_groups(points: DataFrame, span_seconds: int = TIME_GROUP_SECONDS,
                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Split trajectories into runs lasting at most ``span_seconds`` from the run's first point.
 
-    Groups depend only on a trajectory's distinct timestamps, so they are
-    found on ``(traj_id, timestamp)`` pairs and joined back to every point
-    (repeats and equal times share a group whatever their order). A gap
-    longer than the span always starts a run, so trajectories are first cut
-    at such gaps into segments. Within a segment each cut depends on the
-    previous one; the starts are found by folding the segment's sorted
-    timestamps (a built-in ``aggregate``; the fold holds one segment's
-    distinct times, bounded by its duration at the time resolution, not by
-    its rows). Each time's group is the running count of starts up to it,
-    taken with the bucketed running sum. Columns named in ``carry`` are kept
-    beside the point columns.
+    Groups depend only on a trajectory's distinct timestamps, so repeats and
+    equal times share a group whatever their order. Where groups start is found
+    per time bucket (:mod:`.time_runs`), however long a trajectory goes on
+    without a gap; each point then counts the few starts of its bucket up to its
+    own time. Columns named in ``carry`` are kept beside the point columns.
     """
-    span_us = span_seconds * 1_000_000
-    times = points.select("traj_id", "timestamp").distinct()
-    s = with_neighbours(times, ["traj_id"], ["timestamp"], ["timestamp"], next=False,
-                        bucket_seconds=bucket_seconds)
+    bucket_us = max(bucket_seconds, span_seconds) * 1_000_000
+    starts = run_starts(points, span_seconds * 1_000_000, bucket_us)
     us = F.unix_micros("timestamp")
-    gap = F.col("_prev").isNull() | ((us - F.unix_micros(F.col("_prev.timestamp"))) > span_us)
-    s = s.withColumn("_gap", gap.cast("long")).drop("_prev")
-    s = with_running_sum(s, ["traj_id"], ["timestamp"], F.col("_gap"), "segment",
-                         bucket_seconds=bucket_seconds).drop("_gap")
-    fold = F.expr(
-        f"""aggregate(times, named_struct('cur', CAST(NULL AS BIGINT), 'starts', CAST(array() AS ARRAY<BIGINT>)),
-              (acc, t) -> IF(acc.cur IS NULL OR t - acc.cur > {span_us},
-                             named_struct('cur', t, 'starts', concat(acc.starts, array(t))), acc),
-              acc -> acc.starts)""")
-    seg = (s.groupBy("traj_id", "segment")
-           .agg(F.array_sort(F.collect_list(us)).alias("times"))
-           .select("traj_id", fold.alias("starts")))
-    starts = seg.select("traj_id", F.explode("starts").alias("_us")).withColumn("_start", F.lit(1))
-    marked = s.withColumn("_us", us).join(starts, ["traj_id", "_us"], "left").select(
-        "traj_id", "timestamp", F.coalesce(F.col("_start"), F.lit(0)).alias("_start"))
-    marked = with_running_sum(marked, ["traj_id"], ["timestamp"], F.col("_start"), "_n",
-                              bucket_seconds=bucket_seconds)
-    grouped = marked.select("traj_id", "timestamp", (F.col("_n") - 1).cast("int").alias("time_group"))
-    return points.join(grouped, ["traj_id", "timestamp"], "inner").select(
-        *POINT_COLUMNS, *carry, "time_group")
+    group = F.col("runs_before") + F.size(F.filter("starts", lambda s: s <= us)) - 1
+    return (points.withColumn("bucket", F.floor(us / bucket_us).cast("long")).join(starts, ["traj_id", "bucket"])
+            .select(*POINT_COLUMNS, *carry, group.cast("int").alias("time_group")))

@@ -63,6 +63,28 @@ def test_repeated_timestamps_stay_in_one_group(spark):
     assert got == {"r": [3, 1]}
 
 
+@pytest.mark.parametrize("bucket_seconds", [120, 600, 3600])
+def test_long_trip_without_a_gap_equals_a_plain_loop(spark, bucket_seconds):
+    rng = random.Random(6)
+    seconds = {"long": [], "sparse": []}
+    for name, gaps in (("long", (1, 1, 3, 10, 60)), ("sparse", (5, 110, 120, 121, 4000))):
+        t = 0
+        for _ in range(4000):
+            seconds[name].append(t)
+            t += rng.choice(gaps)
+    rows, expected = [], {}
+    for name, times in seconds.items():
+        start, group = None, -1
+        for t in times:
+            if start is None or t - start > 120:
+                start, group = t, group + 1
+            expected[name, T0 + dt.timedelta(seconds=t)] = group
+            rows.append((name, T0 + dt.timedelta(seconds=t), 0.0, 0.0))
+    rng.shuffle(rows)
+    found = T.time_groups(spark.createDataFrame(rows, SCHEMA), bucket_seconds=bucket_seconds)
+    assert {(r.traj_id, r.timestamp): r.time_group for r in found.collect()} == expected
+
+
 def test_empty_input(spark):
     assert T.time_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
