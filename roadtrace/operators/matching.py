@@ -1,14 +1,14 @@
 """Map matching: each point's nearest directed edge, by a grid-partitioned join.
 
 Catalyst has no nearest-neighbour join, and a distance predicate alone plans
-a nested loop. Instead every edge's box, padded by a search radius ``r``, is
-exploded into grid cells, each point is given its one cell, and the two are
+a nested loop. Instead every edge, padded by a search radius ``r``, is
+exploded into the grid cells along its way, each point is given its one cell, and the two are
 equi-joined on the cell. Any edge within ``r`` of a point is then among its
 candidates, so a winner closer than ``r`` is exact. Points whose winner lies
 beyond ``r`` (or that have no candidate) are searched again with ``r`` and
 the cell size multiplied by ``growth``, until none remain.
 
-Each cell holds the short array of segments whose padded box covers it, so
+Each cell holds the short array of segments within ``r`` of it, so
 matching a point is an equi-join on its cell (broadcast when the grid fits
 the broadcast budget) and a minimum over that array: no aggregation and no
 shuffle of the points, and every row, repeats included, flows through as it
@@ -58,13 +58,40 @@ def cells_of_box(west: Column, south: Column, east: Column, north: Column,
         lambda x: F.transform(F.sequence(y0, y1), lambda y: F.struct(x.alias("x"), y.alias("y")))))
 
 
+def cells_of_segment(west: Column, south: Column, east: Column, north: Column, dlat: float, dlon: Column,
+                     cell_deg: float) -> Column:
+    """Array of ``struct(x, y)`` grid cells within ``dlat`` and ``dlon`` of the segment from a to b.
+
+    For every row of cells, only the part of the segment that is near the row
+    is covered; a long diagonal takes cells along its way, not its whole box.
+    The given box bounds the result.
+    """
+    low, high = F.least("a_lat", "b_lat"), F.greatest("a_lat", "b_lat")
+
+    def lon_at(lat: Column) -> Column:
+        inside = F.least(F.greatest(lat, low), high)
+        return F.col("a_lon") + (F.col("b_lon") - F.col("a_lon")) * (inside - F.col("a_lat")) / (F.col("b_lat") - F.col("a_lat"))
+
+    def row(y: Column) -> Column:
+        # A little is added, as the two ends are rounded.
+        slack = 1e-9
+        ends = F.when(high - low > slack, F.array(lon_at(y * cell_deg - dlat - slack), lon_at((y + 1) * cell_deg + dlat + slack))
+                      ).otherwise(F.array("a_lon", "b_lon"))
+        first = F.greatest(F.array_min(ends) - dlon - slack, west)
+        last = F.least(F.array_max(ends) + dlon + slack, east)
+        return F.transform(F.sequence(F.floor(first / cell_deg).cast("long"), F.floor(last / cell_deg).cast("long")),
+                           lambda x: F.struct(x.alias("x"), y.alias("y")))
+
+    return F.flatten(F.transform(F.sequence(F.floor(south / cell_deg).cast("long"), F.floor(north / cell_deg).cast("long")), row))
+
+
 def point_cell(lat: Column, lon: Column, cell_deg: float) -> Column:
     return F.struct(F.floor(lon / cell_deg).cast("long").alias("x"),
                     F.floor(lat / cell_deg).cast("long").alias("y"))
 
 
 def _edge_cells(edges: DataFrame, r_m: float, cell_deg: float) -> DataFrame:
-    """Edges with end points ordered by node id, exploded over their padded box's cells."""
+    """Edges with end points ordered by node id, exploded over the cells within ``r_m`` of them."""
     swap = F.col("u") > F.col("v")
     e = edges.select(
         "u", "v", "k",
@@ -82,7 +109,8 @@ def _edge_cells(edges: DataFrame, r_m: float, cell_deg: float) -> DataFrame:
     east = F.least(F.greatest("a_lon", "b_lon") + dlon, F.lit(180.0))
     south = F.greatest(south, F.lit(-90.0))
     north = F.least(north, F.lit(90.0))
-    return e.select("*", F.explode(cells_of_box(west, south, east, north, cell_deg)).alias("cell"))
+    return e.select("*", F.explode(cells_of_segment(
+        west, south, east, north, dlat, dlon, cell_deg)).alias("cell"))
 
 
 def _best(coords: DataFrame, cells: DataFrame, cell_deg: float | None = None,
@@ -128,7 +156,7 @@ def _segments(edges: DataFrame) -> DataFrame:
 
 
 def _cell_arrays(cells: DataFrame) -> DataFrame:
-    """Per grid cell, the array of candidate segments whose padded box covers it."""
+    """Per grid cell, the array of candidate segments near it."""
     return cells.groupBy(F.col("cell.x").alias("cx"), F.col("cell.y").alias("cy")).agg(
         F.collect_list(F.struct("u", "v", "k", "a_lat", "a_lon", "b_lat", "b_lon")).alias("cands"))
 

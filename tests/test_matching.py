@@ -70,6 +70,19 @@ def test_grid_matching_equals_brute_force_far_points_included(spark):
         assert r["dist_km"] == pytest.approx(want[4] / 1000, rel=1e-12)
 
 
+def test_long_edges_take_only_the_cells_along_them(spark):
+    edges = [(1, 2, 0, -34.0, -58.0, -33.0, -57.0), (3, 4, 0, -34.0, -57.0, -33.0, -57.001), (5, 6, 0, -33.5, -58.0, -33.5, -57.0),
+             (7, 8, 0, -33.9, -57.2, -33.9, -57.2)]
+    table = spark.createDataFrame(edges, EDGE_SCHEMA)
+    cells = {r.u: r["count"] for r in M._edge_cells(table, M.DEFAULT_RADIUS_M, M.DEFAULT_CELL_DEG).groupBy("u").count().collect()}
+    assert cells[1] < 3000 and cells[3] < 2000 and cells[5] < 2000 and cells[7] < 10
+    rnd = random.Random(4)
+    pts = [(-34 + t + rnd.gauss(0, 4e-4), -58 + t + rnd.gauss(0, 4e-4)) for t in (rnd.random() for _ in range(300))]
+    pts += [(rnd.uniform(-34.1, -32.9), rnd.uniform(-58.1, -56.9)) for _ in range(50)]
+    got = M.nearest_edge(spark.createDataFrame([(str(i), T0, *p) for i, p in enumerate(pts)], POINT_SCHEMA), table)
+    assert {r.traj_id: (r.u, r.v, r.k) for r in got.collect()} == {str(i): brute_force(p, edges)[1:4] for i, p in enumerate(pts)}
+
+
 def test_far_points_meet_only_segments_around_their_nearest_one(spark, monkeypatch):
     """A long chain of streets: points 0.5 to 50 km off it match exactly, each against a part of it."""
     chain = [(i, i + 1, 0, -34.6, -60 + i * 0.02, -34.6 + 0.004 * (i % 2), -60 + (i + 1) * 0.02)
