@@ -108,8 +108,8 @@ def exact_quartiles(values: DataFrame, keys: list[str], value: str,
         targets.append(F.struct(F.lit(i).alias("i"), F.ceil(pos).cast("long").alias("r"),
                                 F.lit("hi").alias("side"), (pos - F.floor(pos)).alias("frac")))
     # A rank r holds value x when _lo <= r < _lo + _c; each rank hits one row.
-    hits = ranked.select(*keys, value, "_lo", "_c", F.explode(F.array(*targets)).alias("t")).filter(
-        (F.col("t.r") >= F.col("_lo")) & (F.col("t.r") < F.col("_lo") + F.col("_c")))
+    hits = ranked.select(*keys, value, F.explode(F.filter(F.array(*targets), lambda t: (
+        t["r"] >= F.col("_lo")) & (t["r"] < F.col("_lo") + F.col("_c")))).alias("t"))
     picked = hits.groupBy(*keys, F.col("t.i").alias("i")).agg(
         F.max(F.when(F.col("t.side") == "lo", F.col(value))).alias("_vlo"),
         F.max(F.when(F.col("t.side") == "hi", F.col(value))).alias("_vhi"),

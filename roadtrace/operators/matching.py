@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import (EARTH_RADIUS_KM, METRES_PER_DEGREE, great_circle_km, round_half_even,
                              segment_distance_degrees, segment_distance_m)
-from ..session import broadcast_if_small, checkpointed, fits_broadcast
+from ..session import broadcast_if_small, checkpointed, fits_broadcast, run_dir, write_table
 
 DEFAULT_RADIUS_M = 50.0
 DEFAULT_CELL_DEG = 0.002
@@ -362,7 +362,7 @@ def match_rows(points: DataFrame, edges: DataFrame, radius_m: float = DEFAULT_RA
     parts = []
     cur = points
     for _ in range(max(1, near_rounds)):
-        looked = checkpointed(_lookup(cur, net.arrays(r, c, grid_rows), c))
+        looked = write_table(_lookup(cur, net.arrays(r, c, grid_rows), c), run_dir(points.sparkSession, "looked-up"))
         # A winner within the radius (less a millimetre, for the rounding of ties) is exact.
         sure = F.col("_best.dist_m") <= F.lit(r - 0.001)
         parts.append(_unpack(looked.filter(sure)))

@@ -79,6 +79,9 @@ class Context:
         def build():
             pings = self.table("pings")
             staged = standardize.stage_uploads(pings, self.table("uploads"), self.time_unit)
+            # Only the quarantine needs the raw values.
+            rejected = F.col("status") == "rejected"
+            staged = staged.withColumns({c: F.when(rejected, F.col(c)) for c in pings.columns if c != "upload_id"})
             base = run_dir(self.spark, "standardize")
             staged.write.partitionBy("status").parquet(f"{base}/staged")
             st = standardize.split_staged(self.spark.read.parquet(f"{base}/staged"), pings.columns)
