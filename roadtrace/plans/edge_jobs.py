@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import round_half_even, segment_distance_degrees
 from ..operators import edges as E
-from ..operators import matching
+from ..operators import matching, trips
 from ..session import broadcast_if_small, run_dir, write_table
 from .context import Context
 from .ingest_jobs import SPEEDS_SQL, haversine_km_sql
@@ -33,6 +33,12 @@ def nearest_edge_within(spark: SparkSession, tables_dir: str,
     return Context(spark, tables_dir).nearest(max_dist_m=max_dist_m)
 
 
+def match_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid point's edge on its trajectory's most plausible drive, in the direction driven."""
+    ctx = Context(spark, tables_dir)
+    return trips.match_trajectories(ctx.points(), ctx.edges())
+
+
 def endpoint_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Great-circle km from each matched point to its edge's two end nodes."""
     return Context(spark, tables_dir).matched().select(
