@@ -65,16 +65,6 @@ def segment_distance_m(plat, plon, alat, alon, blat, blon) -> Column:
     return F.sqrt(cx * cx + cy * cy)
 
 
-def segment_fraction(plat, plon, alat, alon, blat, blon) -> Column:
-    """Where on segment A-B the place closest to a point lies: 0 at A, 1 at B, in the plane of
-    :func:`segment_distance_m`. A zero-length segment gives 0."""
-    kx = F.cos(F.radians(_c(plat)))
-    ax, ay = (_c(alon) - _c(plon)) * kx, _c(alat) - _c(plat)
-    dx, dy = (_c(blon) - _c(alon)) * kx, _c(blat) - _c(alat)
-    along = F.try_divide(-(ax * dx + ay * dy), dx * dx + dy * dy)
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
-
-
 def segment_distance_degrees(plat, plon, alat, alon, blat, blon) -> Column:
     """Planar distance in degrees from a point to segment A-B, with no latitude scaling."""
     ax, ay = _c(alon) - _c(plon), _c(alat) - _c(plat)
