@@ -151,3 +151,22 @@ def test_matching_plan_has_no_cartesian_product_or_python(spark):
     plan = M.match_rows(pts, edges, max_dist_m=50.0)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_far_points_do_not_meet_the_whole_network(spark, monkeypatch):
+    """Points on other continents are compared with a few edges of a wide network, and match exactly."""
+    edges = grid(n=30, step=0.01)
+    rnd = random.Random(8)
+    pts = [(0.0, 0.0), (-58.5, -34.6)] + [(rnd.uniform(-80, 80), rnd.uniform(-170, 170)) for _ in range(60)]
+    compared = []
+    best = M._best
+
+    def counted(coords, cells, cell_deg=None, on=("cell",)):
+        compared.append(coords.join(cells, list(on)).count())
+        return best(coords, cells, cell_deg, on)
+
+    monkeypatch.setattr(M, "_best", counted)
+    points = spark.createDataFrame([(str(i), T0, *p) for i, p in enumerate(pts)], POINT_SCHEMA)
+    got = M.nearest_edge(points, spark.createDataFrame(edges, EDGE_SCHEMA)).collect()
+    assert {r.traj_id: (r.u, r.v, r.k) for r in got} == {str(i): brute_force(p, edges)[1:4] for i, p in enumerate(pts)}
+    assert 0 < sum(compared) < len(pts) * len(edges) / 20
