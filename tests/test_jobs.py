@@ -143,3 +143,11 @@ def test_match_by_region_agrees_where_the_nearest_edge_is_in_the_region(spark):
                & (F.col("c.v") == F.col("n.v")) & (F.col("c.k") == F.col("n.k")), "left_semi"))
     bad = j.filter(F.abs(F.col("r.dist_km") - F.col("n.dist_km")) > 1e-12)
     assert bad.count() == 0
+
+
+def test_space_groups_need_no_road_network(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the road network was built")
+
+    monkeypatch.setattr(Context, "edges", refuse)
+    assert region_jobs.space_groups(spark, data_dir(SMALL), seed=11).count() > 0
