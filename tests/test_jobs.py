@@ -151,3 +151,9 @@ def test_space_groups_need_no_road_network(spark, monkeypatch):
 
     monkeypatch.setattr(Context, "edges", refuse)
     assert region_jobs.space_groups(spark, data_dir(SMALL), seed=11).count() > 0
+
+
+def test_standardizing_does_not_sort_the_pings(spark):
+    """Rows are written as they come; a folder per status would need each task's rows sorted."""
+    points = Context(spark, data_dir(SMALL), reuse=False).points()
+    assert points.count() > 0 and not [f for f in points.inputFiles() if "status=" in f]
