@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadtrace import session
 from roadtrace.functions.geo import utm_xy
 from roadtrace.operators import edges as E
 from roadtrace.operators import evaluation as V
-from roadtrace.plans import edge_jobs, network_jobs, region_jobs, track_jobs
+from roadtrace.plans import context, edge_jobs, network_jobs, region_jobs, track_jobs
 from roadtrace.plans.context import Context
 
 from .conftest import assert_same_rows, data_dir
@@ -157,3 +160,36 @@ def test_standardizing_does_not_sort_the_pings(spark):
     """Rows are written as they come; a folder per status would need each task's rows sorted."""
     points = Context(spark, data_dir(SMALL), reuse=False).points()
     assert points.count() > 0 and not [f for f in points.inputFiles() if "status=" in f]
+
+
+def test_matching_in_shares_gives_the_same_points_and_leaves_no_other_files(spark, monkeypatch):
+    """Trajectories matched in several shares give the rows of one run; looked-up rows and shuffle files go."""
+    def matched():
+        ctx = context.Context(spark, data_dir("sf0.001"), reuse=False)
+        points = ctx.matched()
+        return sorted(points.collect(), key=str), points.inputFiles()
+
+    whole, _ = matched()
+    shares, match = [], context.matching.match_points
+    monkeypatch.setattr(context, "SHARE_POINTS", len(whole) // 3)
+    monkeypatch.setattr(context.matching, "match_points", lambda *a, **kw: (shares.append(kw["work_dir"]), match(*a, **kw))[1])
+    shared, files = matched()
+    assert shared == whole
+    assert len(set(shares)) == context.MOST_SHARES
+    assert os.listdir(os.path.dirname(os.path.dirname(files[0].removeprefix("file://")))) == ["matched"]
+
+
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    def files():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    before, setting = files(), spark.conf.get(session.SHUFFLE_CLEANUP_SETTING)
+    written = session.write_table(spark.range(1000).repartition(4, "id"), str(tmp_path / "numbers"))
+    # Files are deleted in the background.
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+    assert written.count() == 1000
+    assert spark.conf.get(session.SHUFFLE_CLEANUP_SETTING) == setting
